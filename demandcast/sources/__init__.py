@@ -1,12 +1,17 @@
 """Readers and writers: parquet tables, the flat CSV export, JDBC, CSV reports."""
 
-from demandcast.sources.export_csv import ExportRead, parse_export_text, read_sales_export
+from demandcast.sources.export_csv import (
+    ExportRead,
+    parse_export_text,
+    read_sales_export,
+    typed_export_lines,
+)
 from demandcast.sources.jdbc import read_sales_jdbc, read_table_jdbc, write_table_jdbc
 from demandcast.sources.reports import read_report, write_report
 from demandcast.sources.tables import read_table, table_path
 
 __all__ = [
-    "ExportRead", "parse_export_text", "read_sales_export", "read_sales_jdbc",
+    "ExportRead", "parse_export_text", "read_sales_export", "typed_export_lines", "read_sales_jdbc",
     "read_table_jdbc", "write_table_jdbc", "read_report", "write_report", "read_table",
     "table_path",
 ]

@@ -80,6 +80,11 @@ def parse_export_text(text: DataFrame) -> DataFrame:
     return text.select(*typed, failed, raw_struct)
 
 
+def typed_export_lines(text: DataFrame) -> DataFrame:
+    """The export's rows that parse, typed; rows with any bad value are left out."""
+    return parse_export_text(text).where(F.size("_failed") == 0).select(*schemas.EXPORT_TEXT_COLUMNS)
+
+
 def read_sales_export(spark: SparkSession, path: str, quarantine_path: str | None = None,
                       multiline: bool = False) -> ExportRead:
     """Read the headed CSV export at ``path`` into typed lines.

@@ -8,12 +8,16 @@ import os
 from collections import Counter
 
 import duckdb
+import numpy as np
+from duckdb.sqltypes import DOUBLE
 
 TABLES = ("sale", "sale_details", "sales_export", "monthly_sales", "model_runs")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
+    con.create_function("expm1", lambda x: float(np.expm1(x)), [DOUBLE], DOUBLE,
+                        null_handling="default")
     for t in TABLES:
         path = os.path.join(base, f"{t}.parquet")
         if os.path.exists(path):
