@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT_EXTRACT
 from demandcast.functions import normalize_name
+from demandcast.jobs.features import BUILD_TRAINING_FEATURES_SQL, FEATURE_TABLE_COLUMNS
 from demandcast.operators.aggregates import eligible_products
 from demandcast.operators.joins import sales_lines
-from demandcast.plans.extraction import eligible_lines, extract_monthly_sales, filtered_lines
+from demandcast.plans.extraction import (
+    eligible_lines,
+    extract_monthly_sales,
+    filtered_lines,
+    sales_to_features,
+)
 from demandcast.sources.tables import read_table
 
 # Joined lines: every line with a header, with the header's fields.
@@ -69,6 +75,17 @@ FROM sale_details WHERE NameProduct IS NOT NULL
 """
 
 
+# The training feature job run over the extraction instead of the monthly feed.
+SALES_TO_FEATURES_SQL = BUILD_TRAINING_FEATURES_SQL.replace(
+    "FROM monthly_sales", f"FROM ({EXTRACT_MONTHLY_SALES_SQL}) x", 1)
+
+STAGE_COUNTS_SQL = f"""
+SELECT 'fetched' AS stage, count(*) AS n_rows FROM ({EXTRACT_MONTHLY_SALES_SQL}) a
+UNION ALL
+SELECT 'processed', count(*) FROM ({SALES_TO_FEATURES_SQL}) b
+"""
+
+
 def _tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base, "sale"), read_table(spark, base, "sale_details")
 
@@ -108,3 +125,15 @@ def normalize_product_names_job(spark: SparkSession, base: str) -> DataFrame:
     details = read_table(spark, base, "sale_details")
     return (details.select("NameProduct").where(F.col("NameProduct").isNotNull()).distinct()
             .select("NameProduct", normalize_name("NameProduct").alias("clean_name")))
+
+
+def sales_to_features_job(spark: SparkSession, base: str) -> DataFrame:
+    """Extraction then the training feature job; fails if extraction finds nothing."""
+    features, _ = sales_to_features(*_tables(spark, base), DEFAULT_EXTRACT)
+    return features.select(*FEATURE_TABLE_COLUMNS)
+
+
+def stage_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Row counts of monthly rows fetched and of complete feature rows kept."""
+    _, counts = sales_to_features(*_tables(spark, base), DEFAULT_EXTRACT)
+    return counts

@@ -13,9 +13,20 @@ from pyspark.sql import functions as F
 
 from demandcast import schemas
 from demandcast.config import DEFAULT_EXTRACT, ExtractConfig
-from demandcast.operators.aggregates import eligible_products, finish_monthly, monthly_partials
+from demandcast.operators.aggregates import (
+    eligible_products,
+    finish_monthly,
+    monthly_partials,
+    stage_counts,
+)
 from demandcast.operators.filters import filter_sales
 from demandcast.operators.joins import keep_eligible, sales_lines
+from demandcast.plans.features import build_features
+from demandcast.runtime import cut_lineage
+
+
+class NoMonthlyRows(ValueError):
+    """The extraction found no monthly rows."""
 
 
 def filtered_lines(sale: DataFrame, details: DataFrame,
@@ -51,3 +62,19 @@ def extract_monthly_sales(sale: DataFrame, details: DataFrame,
     monthly = monthly_from_lines(sales_lines(sale, details), cfg)
     monthly = monthly.select(*schemas.MONTHLY_COLUMNS)
     return monthly.orderBy(F.col("CreateDate").desc()) if ordered else monthly
+
+
+def sales_to_features(sale: DataFrame, details: DataFrame,
+                      cfg: ExtractConfig = DEFAULT_EXTRACT) -> tuple[DataFrame, DataFrame]:
+    """The application's first two stages: extraction, then training features.
+
+    Returns the complete feature rows and a table of the two stage counts
+    (``fetched`` monthly rows, ``processed`` feature rows). Both stages are
+    checkpointed, so the counts and the rows come from one computation; an
+    extraction without rows is an error.
+    """
+    monthly = cut_lineage(extract_monthly_sales(sale, details, cfg, ordered=False))
+    if monthly.isEmpty():
+        raise NoMonthlyRows("the extraction returned no monthly rows; check the filters")
+    features = cut_lineage(build_features(monthly, inference=False))
+    return features, stage_counts({"fetched": monthly, "processed": features})

@@ -57,12 +57,38 @@ def sql_rows(base: str, sql: str, columns, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(row[i], digits) for i in idx) for row in rel.fetchall())
 
 
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_leftovers(missing: Counter, extra: Counter, tol: float) -> None:
+    """Cancel rows that differ only by float noise beyond the rounding digits."""
+    for row in list(missing.elements()):
+        for cand in list(extra):
+            if extra[cand] and _close(row, cand, tol):
+                extra[cand] -= 1
+                missing[row] -= 1
+                break
+    missing += Counter()
+    extra += Counter()
+
+
+def compare(got: Counter, want: Counter, tol: float = 1e-6) -> tuple[Counter, Counter]:
+    missing, extra = want - got, got - want
+    if missing and extra and sum(missing.values()) <= 5000:
+        _pair_leftovers(missing, extra, tol)
+    return missing, extra
+
+
 def assert_same(df, base: str, sql: str, columns=None, digits: int = 6) -> None:
     cols = list(columns or df.columns)
     got = rows_of(df, cols, digits)
     want = sql_rows(base, sql, cols, digits)
-    missing = want - got
-    extra = got - want
+    missing, extra = compare(got, want)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}")

@@ -24,3 +24,15 @@ def test_matches_sql(spark, sf01, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+FEATURE_CASES = [
+    (J.sales_to_features_job, J.SALES_TO_FEATURES_SQL),
+    (J.stage_counts_job, J.STAGE_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FEATURE_CASES, ids=[c[0].__name__ for c in FEATURE_CASES])
+def test_stages_match_sql(spark, sf01, odd, job, sql):
+    assert_same(job(spark, sf01), sf01, sql)
+    assert_same(job(spark, odd), odd, sql)
