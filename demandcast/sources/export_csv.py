@@ -97,7 +97,6 @@ def read_sales_export(spark: SparkSession, path: str, quarantine_path: str | Non
     text = (spark.read.option("header", True).option("inferSchema", False)
             .option("escape", '"').option("multiLine", multiline)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", None).option("emptyValue", "")
             .csv(path))
     parsed = parse_export_text(text)
     obs = Observation("export_read")
