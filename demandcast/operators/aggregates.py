@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions import month_start, name_group_key, normalize_name, shift_months
@@ -19,23 +19,39 @@ def monthly_partials(lines: DataFrame, name_grouping: str = "raw") -> DataFrame:
     and prices) so that groups can be merged later without losing the mean.
     ``name_grouping`` "raw" groups names case-insensitively with trailing
     spaces ignored and emits the cleaned name; "clean" groups on the cleaned
-    name; "none" drops names.
+    name; "none" drops names. The emitted name is computed from the group key
+    after aggregation (cleaning the case-folded, right-trimmed name gives the
+    same text as cleaning any of its spellings), so the aggregation holds only
+    fixed-width buffers and runs as a hash aggregate with map-side combining.
     """
     month = month_start("CreateDate").alias("CreateDate")
     if name_grouping == "raw":
-        name_key = name_group_key("NameProduct").alias("_name_key")
+        name_key = name_group_key("NameProduct")
+        emit = normalize_name("_name_key")
     elif name_grouping == "clean":
-        name_key = normalize_name("NameProduct").alias("_name_key")
+        name_key = normalize_name("NameProduct")
+        emit = F.col("_name_key")
     elif name_grouping == "none":
-        name_key = F.lit(None).cast("string").alias("_name_key")
+        name_key = F.lit(None).cast("string")
+        emit = F.lit(None).cast("string")
     else:
         raise ValueError(f"unknown name grouping {name_grouping!r}")
-    return (lines.select(month, *GROUP_KEYS, name_key,
-                         normalize_name("NameProduct").alias("_clean"), "Quantity", "UnitPrice")
+    return (lines.select(month, *GROUP_KEYS, name_key.alias("_name_key"), "Quantity", "UnitPrice")
             .groupBy("CreateDate", *GROUP_KEYS, "_name_key")
-            .agg(F.min("_clean").alias("NameProduct"),
-                 F.sum("Quantity").alias("q_sum"), F.count("Quantity").alias("q_n"),
-                 F.sum("UnitPrice").alias("p_sum"), F.count("UnitPrice").alias("p_n")))
+            .agg(F.sum("Quantity").alias("q_sum"), F.count("Quantity").alias("q_n"),
+                 F.sum("UnitPrice").alias("p_sum"), F.count("UnitPrice").alias("p_n"))
+            .withColumn("NameProduct", emit))
+
+
+def with_product_months(partials: DataFrame) -> DataFrame:
+    """Add ``n_months``: distinct months of the row's product across all its groups.
+
+    A window over monthly groups partitioned by product. Groups are already
+    aggregated, so a product's partition holds at most one row per month,
+    location and name, however many lines a popular product has.
+    """
+    w = Window.partitionBy("IdProduct")
+    return partials.withColumn("n_months", F.size(F.collect_set("CreateDate").over(w)))
 
 
 def finish_monthly(partials: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """From sale headers and lines to monthly sales per series.
 
 The plan scans and joins the lines once: filtered lines are rolled up to
-monthly groups first, product eligibility (distinct months) is read off those
-groups, which are far fewer than lines, and a semi-join keeps the groups of
-eligible products.
+monthly groups first (hash aggregate with map-side combining), then product
+eligibility (distinct months) is read off those groups with a window by
+product. Groups are far fewer than lines and bounded per product, so a
+product holding a large share of all lines does not make a large task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from demandcast.operators.aggregates import (
     finish_monthly,
     monthly_partials,
     stage_counts,
+    with_product_months,
 )
 from demandcast.operators.filters import filter_sales
 from demandcast.operators.joins import keep_eligible, sales_lines
@@ -48,9 +50,8 @@ def monthly_from_lines(lines: DataFrame, cfg: ExtractConfig = DEFAULT_EXTRACT) -
     ``lines`` need the header and line columns; the filters of ``cfg`` are
     applied here, before grouping.
     """
-    partials = monthly_partials(filter_sales(lines, cfg), cfg.name_grouping)
-    eligible = eligible_products(partials, cfg.min_months)
-    return finish_monthly(keep_eligible(partials, eligible))
+    partials = with_product_months(monthly_partials(filter_sales(lines, cfg), cfg.name_grouping))
+    return finish_monthly(partials.where(F.col("n_months") >= cfg.min_months))
 
 
 def extract_monthly_sales(sale: DataFrame, details: DataFrame,

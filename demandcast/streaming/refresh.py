@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from demandcast import schemas
 from demandcast.config import DEFAULT_EXTRACT, ExtractConfig
-from demandcast.operators.aggregates import eligible_products, finish_monthly, monthly_partials
+from demandcast.operators.aggregates import finish_monthly, monthly_partials, with_product_months
 from demandcast.operators.filters import filter_sales
-from demandcast.operators.joins import keep_eligible, sales_lines
+from demandcast.operators.joins import sales_lines
 from demandcast.operators.positions import with_positions
 from demandcast.runtime import path_exists, read_text, write_text
 
@@ -39,8 +39,8 @@ def _done(spark, store: str) -> int:
 
 
 def _merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-    return (current.unionByName(batch).groupBy(*PARTIAL_KEYS)
-            .agg(F.min("NameProduct").alias("NameProduct"), F.sum("q_sum").alias("q_sum"),
+    return (current.unionByName(batch).groupBy(*PARTIAL_KEYS, "NameProduct")
+            .agg(F.sum("q_sum").alias("q_sum"),
                  F.sum("q_n").alias("q_n"), F.sum("p_sum").alias("p_sum"),
                  F.sum("p_n").alias("p_n")))
 
@@ -118,5 +118,5 @@ def read_monthly_store(spark: SparkSession, store: str, cfg: ExtractConfig = DEF
     if not path_exists(spark, f"{store}/data"):
         return spark.createDataFrame([], schemas.MONTHLY_SALES)
     partials = spark.read.parquet(f"{store}/data")
-    eligible = eligible_products(partials, cfg.min_months)
-    return finish_monthly(keep_eligible(partials, eligible)).select(*schemas.MONTHLY_COLUMNS)
+    kept = with_product_months(partials).where(F.col("n_months") >= cfg.min_months)
+    return finish_monthly(kept).select(*schemas.MONTHLY_COLUMNS)
