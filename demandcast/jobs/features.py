@@ -9,11 +9,11 @@ from demandcast.config import DEFAULT_FEATURES, DEFAULT_FORECAST, FEATURES, SERI
 from demandcast.functions import product_key
 from demandcast.operators.aggregates import fit_target_encoding, global_mean
 from demandcast.operators.filters import side_label
-from demandcast.operators.joins import apply_target_encoding
 from demandcast.operators.ordering import preview
 from demandcast.operators.positions import add_test_fold, with_positions
 from demandcast.operators.windows import series_features
 from demandcast.plans.features import base_columns, build_features
+from demandcast.plans.forecaster import encoded_features
 from demandcast.plans.model import design_matrix
 from demandcast.schemas import MONTHLY_COLUMNS
 from demandcast.sources.tables import read_table
@@ -222,24 +222,16 @@ def fit_target_encoding_job(spark: SparkSession, base: str) -> DataFrame:
 def apply_target_encoding_job(spark: SparkSession, base: str) -> DataFrame:
     """Every complete row with its four encodings; unseen or null values get the mean."""
     cfg = DEFAULT_FORECAST
-    f = training_features(spark, base).withColumn("side", side_label(cfg.split_date))
-    train = f.where(F.col("side") == "train")
-    g = global_mean(train, cfg.target)
-    enc = fit_target_encoding(train, cfg.encoded, cfg.target, cfg.smoothing, g)
-    out = apply_target_encoding(f, enc, g, cfg.encoded)
-    return out.select("date", *SERIES_KEYS, "Quantity_log", "side",
-                      *[f"{c}_te" for c in cfg.encoded])
+    encoded, _, _ = encoded_features(training_features(spark, base), cfg)
+    return encoded.select("date", *SERIES_KEYS, "Quantity_log", "side",
+                          *[f"{c}_te" for c in cfg.encoded])
 
 
 def design_matrix_job(spark: SparkSession, base: str) -> DataFrame:
     """The thirteen ordered inputs (nulls as 0) and the label of every complete row."""
     cfg = DEFAULT_FORECAST
-    f = training_features(spark, base).withColumn("side", side_label(cfg.split_date))
-    train = f.where(F.col("side") == "train")
-    g = global_mean(train, cfg.target)
-    enc = fit_target_encoding(train, cfg.encoded, cfg.target, cfg.smoothing, g)
-    dm = design_matrix(apply_target_encoding(f, enc, g, cfg.encoded), cfg.features, cfg.target,
-                       as_array=True)
+    encoded, _, _ = encoded_features(training_features(spark, base), cfg)
+    dm = design_matrix(encoded, cfg.features, cfg.target, as_array=True)
     return dm.select("date", *SERIES_KEYS, "side", "features", "label")
 
 

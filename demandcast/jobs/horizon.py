@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.config import DEFAULT_FORECAST
 from demandcast.jobs.features import ALL_FEATURES_SQL, FIT_TARGET_ENCODING_SQL, monthly
-from demandcast.operators.aggregates import (
-    fit_target_encoding,
-    forecast_horizon,
-    global_mean,
-    latest_per_series,
-)
-from demandcast.operators.filters import side_label
+from demandcast.operators.aggregates import forecast_horizon, latest_per_series
 from demandcast.plans.features import build_features
+from demandcast.plans.forecaster import fit_encodings
 from demandcast.plans.horizon import future_features, future_rows, recent_sales
+from demandcast.runtime import cut_lineage
 
 # Last date, the month after it, and the cutoff four calendar months back.
 FORECAST_HORIZON_SQL = """
@@ -108,12 +104,10 @@ def future_placeholder_rows_job(spark: SparkSession, base: str) -> DataFrame:
     return future_rows(monthly(spark, base), DEFAULT_FORECAST.recency_months)
 
 
-def fitted_encodings(monthly_df: DataFrame, cfg=DEFAULT_FORECAST) -> tuple[DataFrame, DataFrame]:
-    """(encoding maps, one-row global mean) fitted on the training feature rows."""
-    f = build_features(monthly_df, inference=False, cfg=cfg.features_cfg)
-    train = f.where(side_label(cfg.split_date) == "train")
-    g = global_mean(train, cfg.target)
-    return fit_target_encoding(train, cfg.encoded, cfg.target, cfg.smoothing, g), g
+def fitted_encodings(monthly_df: DataFrame, cfg=DEFAULT_FORECAST) -> tuple[DataFrame, float]:
+    """(encoding maps, global mean) fitted on the training feature rows of the feed."""
+    f = cut_lineage(build_features(monthly_df, inference=False, cfg=cfg.features_cfg))
+    return fit_encodings(f, cfg)
 
 
 def future_feature_rows_job(spark: SparkSession, base: str) -> DataFrame:

@@ -20,9 +20,13 @@ from demandcast.config import DEFAULT_EXTRACT, DEFAULT_FORECAST, SERIES_KEYS
 from demandcast.functions import to_real_units
 from demandcast.jobs.features import monthly, training_features
 from demandcast.operators.filters import side_label
-from demandcast.operators.joins import apply_target_encoding
 from demandcast.plans.extraction import extract_monthly_sales, monthly_from_lines
-from demandcast.plans.forecaster import backtest, fit_encodings, forecast_next_month, train_forecaster
+from demandcast.plans.forecaster import (
+    backtest,
+    encoded_features,
+    forecast_next_month,
+    train_forecaster,
+)
 from demandcast.plans.model import (
     DEFAULT_SETTINGS,
     TRAIN_METRICS,
@@ -36,7 +40,7 @@ from demandcast.plans.model import (
 from demandcast.plans.pipeline import run_forecast
 from demandcast.plans.reports import validation_report
 from demandcast.plans.tuning import PIPELINE_GRID
-from demandcast.runtime import fresh_dir, shared_dir
+from demandcast.runtime import cut_lineage, fresh_dir, shared_dir
 from demandcast.sources.export_csv import parse_export_text
 from demandcast.sources.reports import read_report, write_report
 from demandcast.sources.tables import read_table, table_path
@@ -73,12 +77,9 @@ def trained_bundle(spark: SparkSession, base: str) -> tuple[ForecastBundle, str]
 
 def fit_regressor_job(spark: SparkSession, base: str) -> DataFrame:
     """One boosted-tree fit with default settings on the training design rows."""
-    f = training_features(spark, base)
-    enc, g = fit_encodings(f)
-    gdf = spark.createDataFrame([(g,)], "global_mean double")
-    dm = design_matrix(apply_target_encoding(f, enc, gdf, DEFAULT_FORECAST.encoded),
-                       DEFAULT_FORECAST.features)
-    train = dm.where(side_label(DEFAULT_FORECAST.split_date) == "train")
+    encoded, _, _ = encoded_features(training_features(spark, base), DEFAULT_FORECAST)
+    dm = design_matrix(encoded, DEFAULT_FORECAST.features)
+    train = cut_lineage(dm.where(F.col("side") == "train"))
     model = fit_gbt(train, {}, DEFAULT_FORECAST.seed)
     return model.transform(train).select("date", *SERIES_KEYS, "label", "prediction")
 

@@ -101,28 +101,55 @@ def global_mean(train: DataFrame, target: str = "Quantity_log") -> DataFrame:
     return train.agg(F.avg(target).alias("global_mean"), F.count(F.lit(1)).alias("n_rows"))
 
 
-def fit_target_encoding(train: DataFrame, columns, target: str = "Quantity_log",
-                        smoothing: float = 15.0, g: DataFrame | None = None) -> DataFrame:
-    """Smoothed mean-target encoding of several columns in one pass.
+# Category value of the row that carries the mean over all training rows.
+ALL_ROWS = "*"
+
+
+def target_stats(train: DataFrame, columns, target: str = "Quantity_log") -> DataFrame:
+    """Count and mean of the target per (column, value), plus one all-rows entry.
 
     Each training row is unpivoted into one ``(encoded_column, category, y)``
-    row per column and aggregated once; map-side partial aggregation keeps
-    the shuffle to one row per category per task. te = (n*mu + m*g)/(n + m),
-    n counting non-null targets. Null categories get no row.
+    row per column, plus one with ``encoded_column`` = ``category`` = "*",
+    and aggregated once; map-side partial aggregation keeps the shuffle to
+    one row per category per task. Null categories get no row.
     """
-    g = g if g is not None else global_mean(train, target)
-    pairs = F.array(*[F.struct(F.lit(c).alias("encoded_column"),
-                               F.col(c).cast("string").alias("category")) for c in columns])
-    long = (train.select(F.explode(pairs).alias("p"), F.col(target).alias("_y"))
+    pairs = [F.struct(F.lit(c).alias("encoded_column"), F.col(c).cast("string").alias("category"))
+             for c in columns]
+    pairs.append(F.struct(F.lit(ALL_ROWS).alias("encoded_column"), F.lit(ALL_ROWS).alias("category")))
+    long = (train.select(F.explode(F.array(*pairs)).alias("p"), F.col(target).alias("_y"))
             .select("p.encoded_column", "p.category", "_y")
             .where(F.col("category").isNotNull()))
-    stats = long.groupBy("encoded_column", "category").agg(
-        F.count("_y").alias("n"), F.avg("_y").alias("mu"))
+    return long.groupBy("encoded_column", "category").agg(
+        F.count("_y").cast("long").alias("n"), F.avg("_y").alias("mu"))
+
+
+def encodings_from_stats(stats: DataFrame, g: float, smoothing: float = 15.0) -> DataFrame:
+    """Smoothed encodings from :func:`target_stats` rows and a known global mean."""
+    m = F.lit(float(smoothing))
+    gl = F.lit(float(g))
+    return (stats.where(F.col("encoded_column") != ALL_ROWS)
+            .select("encoded_column", "category", "n", "mu",
+                    ((F.col("n") * F.col("mu") + m * gl) / (F.col("n") + m)).alias("te")))
+
+
+def fit_target_encoding(train: DataFrame, columns, target: str = "Quantity_log",
+                        smoothing: float = 15.0, g=None) -> DataFrame:
+    """Smoothed mean-target encoding of several columns in one pass.
+
+    te = (n*mu + m*g)/(n + m), n counting non-null targets and g the mean
+    target over all training rows (taken from the same aggregation unless
+    given as a number). Null categories get no row.
+    """
+    stats = target_stats(train, columns, target)
+    maps = stats.where(F.col("encoded_column") != ALL_ROWS)
+    if g is None:
+        gcol = stats.where(F.col("encoded_column") == ALL_ROWS).select(F.col("mu").alias("_g"))
+        maps = maps.crossJoin(F.broadcast(gcol))
+    else:
+        maps = maps.withColumn("_g", F.lit(float(g)))
     m = F.lit(float(smoothing))
-    return (stats.crossJoin(F.broadcast(g.select("global_mean")))
-            .select("encoded_column", "category", F.col("n").cast("long"), "mu",
-                    ((F.col("n") * F.col("mu") + m * F.col("global_mean")) / (F.col("n") + m))
-                    .alias("te")))
+    return maps.select("encoded_column", "category", "n", "mu",
+                       ((F.col("n") * F.col("mu") + m * F.col("_g")) / (F.col("n") + m)).alias("te"))
 
 
 def forecast_horizon(monthly: DataFrame, months_back: int = 4, date_col: str = "CreateDate") -> DataFrame:

@@ -32,17 +32,21 @@ def encoding_lookup(encodings: DataFrame, column: str) -> DataFrame:
             .select(F.col("category").alias(f"_{column}_key"), F.col("te").alias(f"{column}_te")))
 
 
-def apply_target_encoding(df: DataFrame, encodings: DataFrame, global_mean: DataFrame,
-                          columns) -> DataFrame:
+def apply_target_encoding(df: DataFrame, encodings: DataFrame, global_mean, columns) -> DataFrame:
     """Add ``<col>_te`` for each column: the fitted value, else the global mean.
 
-    ``encodings`` is the long ``(encoded_column, category, te)`` table and
-    ``global_mean`` a one-row table with ``global_mean``. Each lookup is a
-    left join on the category text; a value absent from the map, or null,
-    gets the global mean. The one-row mean is broadcast; the maps are joined
-    by whatever strategy their size calls for.
+    ``encodings`` is the long ``(encoded_column, category, te)`` table;
+    ``global_mean`` a number, or a one-row table with ``global_mean``. Each
+    lookup is a left join on the category text, so rows are never added or
+    removed; a value absent from the map, or null, gets the global mean. The
+    planner broadcasts a map when its measured size is under the broadcast
+    threshold and shuffles otherwise, so a large product map is not forced
+    into memory.
     """
-    out = df.crossJoin(F.broadcast(global_mean.select(F.col("global_mean").alias("_g"))))
+    if isinstance(global_mean, DataFrame):
+        out = df.crossJoin(F.broadcast(global_mean.select(F.col("global_mean").alias("_g"))))
+    else:
+        out = df.withColumn("_g", F.lit(float(global_mean)))
     for c in columns:
         lookup = encoding_lookup(encodings, c)
         key = f"_{c}_key"

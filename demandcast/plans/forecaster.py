@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT_FORECAST, ForecastConfig
-from demandcast.operators.aggregates import fit_target_encoding, global_mean
+from demandcast.operators.aggregates import ALL_ROWS, encodings_from_stats, target_stats
 from demandcast.operators.filters import side_label
 from demandcast.operators.joins import apply_target_encoding
 from demandcast.operators.metrics import regression_metrics, train_test_metrics
@@ -31,20 +31,30 @@ class TrainResult:
     scored: DataFrame
 
 
-def _one_row_mean(spark, g: float) -> DataFrame:
-    return spark.createDataFrame([(float(g),)], "global_mean double")
-
-
 def fit_encodings(features: DataFrame, cfg: ForecastConfig = DEFAULT_FORECAST):
-    """(maps, global mean as float) fitted on rows before the split date."""
+    """(maps, global mean as a float) fitted on rows before the split date.
+
+    One aggregation pass gives every map and the global mean; the maps are
+    checkpointed, as they are small and read by several joins.
+    """
     train = features.where(side_label(cfg.split_date) == "train")
-    row = global_mean(train, cfg.target).first()
-    if row is None or not row["n_rows"]:
+    stats = cut_lineage(target_stats(train, cfg.encoded, cfg.target))
+    row = stats.where(F.col("encoded_column") == ALL_ROWS).first()
+    if row is None or not row["n"]:
         raise NoTrainingRows(f"no feature rows before {cfg.split_date} to train on")
-    g = float(row["global_mean"])
-    gdf = _one_row_mean(features.sparkSession, g)
-    enc = fit_target_encoding(train, cfg.encoded, cfg.target, cfg.smoothing, gdf)
-    return cut_lineage(enc), g
+    g = float(row["mu"])
+    return encodings_from_stats(stats, g, cfg.smoothing), g
+
+
+def encoded_features(features: DataFrame, cfg: ForecastConfig = DEFAULT_FORECAST):
+    """(every row with ``side`` and its encodings, maps, global mean).
+
+    The feature rows are checkpointed once, since fitting and applying the
+    encodings both read them.
+    """
+    f = cut_lineage(features.withColumn("side", side_label(cfg.split_date)))
+    enc, g = fit_encodings(f, cfg)
+    return apply_target_encoding(f, enc, g, cfg.encoded), enc, g
 
 
 def train_forecaster(features: DataFrame, cfg: ForecastConfig = DEFAULT_FORECAST,
@@ -55,13 +65,9 @@ def train_forecaster(features: DataFrame, cfg: ForecastConfig = DEFAULT_FORECAST
     rows only; the chosen settings are refitted on all training rows; the
     metrics are in real units on both sides.
     """
-    spark = features.sparkSession
-    enc, g = fit_encodings(features, cfg)
-    gdf = _one_row_mean(spark, g)
-    f = features.withColumn("side", side_label(cfg.split_date))
+    encoded, enc, g = encoded_features(features, cfg)
     order = ("date",) + tuple(cfg.features_cfg.keys) + tuple(cfg.features_cfg.tie_break)
-    dm = design_matrix(apply_target_encoding(f, enc, gdf, cfg.encoded), cfg.features, cfg.target)
-    dm = cut_lineage(dm)
+    dm = cut_lineage(design_matrix(encoded, cfg.features, cfg.target))
     train = dm.where(F.col("side") == "train")
     grid = list(grid)
     search = None
@@ -102,8 +108,8 @@ def forecast_next_month(bundle: ForecastBundle, monthly: DataFrame,
                         cfg: ForecastConfig = DEFAULT_FORECAST) -> DataFrame:
     """Whole units for next month for every series sold since the cutoff."""
     bundle.require_encodings()
-    gdf = bundle.global_mean_frame(monthly.sparkSession)
-    rows = future_features(monthly, bundle.encodings, gdf, bundle.encoded, cfg.recency_months,
+    rows = future_features(monthly, bundle.encodings, bundle.global_mean, bundle.encoded,
+                           cfg.recency_months,
                            cfg.features_cfg)
     scored = bundle.model.transform(design_matrix(rows, bundle.features, bundle.target))
     return forecast_units(scored)

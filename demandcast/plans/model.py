@@ -105,17 +105,13 @@ class ForecastBundle:
     settings: dict = field(default_factory=dict)
     target: str = DEFAULT_FORECAST.target
 
-    def global_mean_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame([(float(self.global_mean),)], "global_mean double")
-
     def require_encodings(self) -> None:
         if self.encodings is None or self.global_mean is None:
             raise ValueError("the model bundle holds no encoding maps; retrain to score")
 
     def encode(self, df: DataFrame) -> DataFrame:
         self.require_encodings()
-        g = self.global_mean_frame(df.sparkSession)
-        return apply_target_encoding(df, self.encodings, g, self.encoded)
+        return apply_target_encoding(df, self.encodings, self.global_mean, self.encoded)
 
     def score(self, df: DataFrame) -> DataFrame:
         """Encode, assemble and predict ``prediction`` (log scale) for every row."""
