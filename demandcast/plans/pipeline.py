@@ -7,13 +7,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.config import DEFAULT_FORECAST, ForecastConfig
+from demandcast.config import DEFAULT_FORECAST, NOTEBOOK_FORECAST, ForecastConfig
 from demandcast.operators.aggregates import stage_counts
-from demandcast.plans.features import build_features
+from demandcast.plans.features import build_features, notebook_features
 from demandcast.plans.forecaster import forecast_next_month, train_forecaster
-from demandcast.plans.model import TRAIN_METRICS, ForecastBundle, bundle_exists, metrics_frame
-from demandcast.plans.reports import model_health, purchase_list, quality_gate, validation_report
-from demandcast.plans.tuning import PIPELINE_GRID
+from demandcast.plans.model import (
+    TRAIN_METRICS,
+    ForecastBundle,
+    bundle_exists,
+    feature_importance,
+    metrics_frame,
+)
+from demandcast.plans.reports import (
+    actual_vs_predicted,
+    comparison_report,
+    model_health,
+    purchase_list,
+    quality_gate,
+    top_error_report,
+    validation_report,
+)
+from demandcast.plans.tuning import NOTEBOOK_GRID, PIPELINE_GRID
 from demandcast.runtime import cut_lineage
 from demandcast.sources.reports import write_report
 
@@ -69,3 +83,45 @@ def run_forecast(monthly: DataFrame, bundle_path: str, output_dir: str,
     write_report(plist, f"{output_dir}/purchase_list")
     return RunResult(purchase_list=plist, trained=trained, counts=counts_row, verdict=verdict,
                      bundle=bundle)
+
+
+@dataclass
+class NotebookResult:
+    comparison: DataFrame
+    metrics: DataFrame
+    importance: DataFrame
+    top_errors: DataFrame
+    actual_vs_predicted: DataFrame
+    search: object
+    bundle: ForecastBundle
+
+
+def run_notebook(lines: DataFrame, output_dir: str, grid=NOTEBOOK_GRID,
+                 cfg: ForecastConfig = NOTEBOOK_FORECAST,
+                 parallelism: int | None = None) -> NotebookResult:
+    """The exploratory workflow over typed export lines.
+
+    Id-only monthly series filtered on the monthly mean price, three
+    expanding folds scored by log-scale R², refit, then the diagnostics:
+    train and holdout metrics, feature importance, the ten products with the
+    highest mean absolute holdout error, actual-versus-predicted pairs with
+    the actual range, and the per-row comparison written as headed CSV.
+    The default grid crosses an L2 leaf penalty, which the tree learner
+    cannot honour, so it is rejected before any fit; pass a grid without
+    penalties to run.
+    """
+    features = notebook_features(lines)
+    result = train_forecaster(features, cfg, grid, parallelism)
+    test = result.scored.where(F.col("side") == "test")
+    comparison = comparison_report(test, label="label", prediction="prediction")
+    write_report(comparison, f"{output_dir}/comparison_report")
+    spark = lines.sparkSession
+    return NotebookResult(
+        comparison=comparison,
+        metrics=result.metrics,
+        importance=feature_importance(result.bundle.model, cfg.features, spark),
+        top_errors=top_error_report(comparison, 10),
+        actual_vs_predicted=actual_vs_predicted(comparison),
+        search=result.search,
+        bundle=result.bundle,
+    )
