@@ -23,7 +23,7 @@ def sales_lines(sale: DataFrame, details: DataFrame) -> DataFrame:
 
 def keep_eligible(lines: DataFrame, products: DataFrame, key: str = "IdProduct") -> DataFrame:
     """Rows whose product is in ``products`` (a semi-join: rows are never multiplied)."""
-    return lines.join(products.select(key), key, "left_semi")
+    return lines.join(products.select(key), key, "left_semi").select(*lines.columns)
 
 
 def encoding_lookup(encodings: DataFrame, column: str) -> DataFrame:
