@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandcast import schemas
 from demandcast.config import DEFAULT_EXTRACT, ExtractConfig
@@ -31,6 +32,18 @@ from demandcast.operators.positions import with_positions
 from demandcast.runtime import path_exists, read_text, write_text
 
 PARTIAL_KEYS = ("CreateDate", "IdCompany", "IdWarehouse", "IdBranchCompany", "IdProduct", "_name_key")
+# Stored partial sums; CreateDate is the partition column of the store.
+STORE_SCHEMA = T.StructType(
+    [T.StructField("IdCompany", T.LongType()), T.StructField("IdWarehouse", T.LongType()),
+     T.StructField("IdBranchCompany", T.LongType()), T.StructField("IdProduct", T.LongType()),
+     T.StructField("_name_key", T.StringType()), T.StructField("NameProduct", T.StringType()),
+     T.StructField("q_sum", T.DoubleType()), T.StructField("q_n", T.LongType()),
+     T.StructField("p_sum", T.DoubleType()), T.StructField("p_n", T.LongType()),
+     T.StructField("CreateDate", T.DateType())])
+
+
+def _read_store(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(STORE_SCHEMA).parquet(f"{store}/data")
 
 
 def _done(spark, store: str) -> int:
@@ -92,7 +105,7 @@ def stage_batch(spark: SparkSession, sale: DataFrame, lines: DataFrame, store: s
     partial = partial.select(*PARTIAL_KEYS, "NameProduct", "q_sum", "q_n", "p_sum", "p_n")
     if path_exists(spark, f"{store}/data"):
         months = partial.select("CreateDate").distinct()
-        current = (spark.read.parquet(f"{store}/data")
+        current = (_read_store(spark, store)
                    .join(F.broadcast(months), "CreateDate", "left_semi")
                    .select(*PARTIAL_KEYS, "NameProduct", "q_sum", "q_n", "p_sum", "p_n"))
         merged = _merge(current, partial)
@@ -117,6 +130,6 @@ def read_monthly_store(spark: SparkSession, store: str, cfg: ExtractConfig = DEF
     """The stored monthly table, with the eligibility rule applied."""
     if not path_exists(spark, f"{store}/data"):
         return spark.createDataFrame([], schemas.MONTHLY_SALES)
-    partials = spark.read.parquet(f"{store}/data")
+    partials = _read_store(spark, store)
     kept = with_product_months(partials).where(F.col("n_months") >= cfg.min_months)
     return finish_monthly(kept).select(*schemas.MONTHLY_COLUMNS)

@@ -66,3 +66,12 @@ def test_refresh_resumes_without_double_counting(spark, sf01):
     # Running again after completion changes nothing.
     refresh_monthly_sales(sale, details, store, rows)
     assert_same(read_monthly_store(spark, store), sf01, J.INCREMENTAL_MONTHLY_REFRESH_SQL)
+
+
+def test_refresh_when_early_batches_are_all_filtered_out(spark, sf01):
+    # Batches in table order: the first ones hold only lines dated before the
+    # extraction's start date, so they add nothing to the store.
+    store = tempfile.mkdtemp(prefix="store-early-")
+    sale, details = read_table(spark, sf01, "sale"), read_table(spark, sf01, "sale_details")
+    refresh_monthly_sales(sale, details, store, 2_000)
+    assert_same(read_monthly_store(spark, store), sf01, J.INCREMENTAL_MONTHLY_REFRESH_SQL)
