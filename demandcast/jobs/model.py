@@ -41,7 +41,7 @@ from demandcast.plans.pipeline import run_forecast
 from demandcast.plans.reports import validation_report
 from demandcast.plans.tuning import PIPELINE_GRID
 from demandcast.runtime import cut_lineage, fresh_dir, shared_dir
-from demandcast.sources.export_csv import parse_export_text
+from demandcast.sources.export_csv import parse_export_text, quarantined_rows
 from demandcast.sources.reports import read_report, write_report
 from demandcast.sources.tables import read_table, table_path
 
@@ -158,11 +158,10 @@ def run_forecast_from_export_job(spark: SparkSession, base: str) -> DataFrame:
     Rows that do not parse are written to a quarantine folder next to the
     run's outputs; the export has no status, so that filter is off.
     """
-    parsed = parse_export_text(read_table(spark, base, "sales_export"))
+    parsed = parse_export_text(read_table(spark, base, "sales_export"), keep_raw=True)
     out = fresh_dir(spark, "run_forecast_from_export")
-    bad = parsed.where(F.size("_failed") > 0).select("_raw.*", F.col("_failed").alias("failed_columns"))
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    lines = parsed.where(F.size("_failed") == 0).drop("_failed", "_raw")
+    quarantined_rows(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    lines = parsed.where(F.col("_ok")).select(*schemas.EXPORT_TEXT_COLUMNS)
     mon = monthly_from_lines(lines.withColumn("IdStatus", F.lit(None).cast("long")),
                              DEFAULT_EXTRACT.with_(status=None))
     path = bundle_location(spark, base, ("sales_export",), {"run": "export"})

@@ -23,8 +23,8 @@ GROUP BY 1, IdCompany, IdWarehouse, IdBranchCompany, IdProduct
 # After every batch is merged, the store equals the whole extraction.
 INCREMENTAL_MONTHLY_REFRESH_SQL = EXTRACT_MONTHLY_SALES_SQL
 
-# Lines per batch of the refresh job.
-REFRESH_BATCH_ROWS = 20_000
+# Lines per batch of the refresh job: one increment of the sales feed.
+REFRESH_BATCH_ROWS = 100_000
 
 
 def stream_monthly_rollup_job(spark: SparkSession, base: str) -> DataFrame:

@@ -44,6 +44,27 @@ def with_positions(df: DataFrame, order, num_partitions: int | None = None,
             .drop("_pid", "_mid", "_off"))
 
 
+def with_scan_positions(df: DataFrame, col: str = "position") -> DataFrame:
+    """Add ``col``: the row's 0-based position in scan order (file, then row).
+
+    ``monotonically_increasing_id`` already numbers rows in scan order within
+    each partition, so only a row count per partition is needed for the
+    offsets; the rows themselves are not shuffled. The scan is read twice
+    (once for the counts), with the same deterministic split into partitions.
+    """
+    ids = (df.withColumn("_pid", F.spark_partition_id())
+           .withColumn("_mid", F.monotonically_increasing_id()))
+    counts = ids.select("_pid").groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_pid",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).cast("long").alias("_off"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (ids.join(F.broadcast(offsets), "_pid")
+            .withColumn(col, (F.col("_off") + local).cast("long"))
+            .drop("_pid", "_mid", "_off"))
+
+
 def fold_bounds(n: int, k: int) -> list[tuple[int, int]]:
     """Test blocks ``[start, end)`` of k expanding folds over n ordered rows."""
     t = n // (k + 1)

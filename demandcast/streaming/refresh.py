@@ -5,6 +5,9 @@ sum and count, price sum and count), partitioned by month, so a batch only
 rewrites the months its lines fall in and means merge exactly. Lines are
 numbered in table order and cut into batches of a fixed size.
 
+Numbering uses each scan partition's row count for offsets, so the lines
+are never sorted or shuffled to be batched.
+
 Each batch is made idempotent in two steps. First the merged rows of the
 touched months are written to a staging folder for that batch; then they
 replace those month partitions in the store, and the batch number is
@@ -28,7 +31,7 @@ from demandcast.config import DEFAULT_EXTRACT, ExtractConfig
 from demandcast.operators.aggregates import finish_monthly, monthly_partials, with_product_months
 from demandcast.operators.filters import filter_sales
 from demandcast.operators.joins import sales_lines
-from demandcast.operators.positions import with_positions
+from demandcast.operators.positions import with_scan_positions
 from demandcast.runtime import path_exists, read_text, write_text
 
 PARTIAL_KEYS = ("CreateDate", "IdCompany", "IdWarehouse", "IdBranchCompany", "IdProduct", "_name_key")
@@ -58,18 +61,19 @@ def _merge(current: DataFrame, batch: DataFrame) -> DataFrame:
                  F.sum("p_n").alias("p_n")))
 
 
-def numbered_lines(details: DataFrame, work: str) -> DataFrame:
-    """Lines with their 0-based position in table order, saved once under ``work``.
+def numbered_lines(details: DataFrame, work: str, batch_rows: int) -> DataFrame:
+    """Lines with their position in table order and batch number, saved once.
 
-    Table order is the scan order (file, then row within file), which
-    ``monotonically_increasing_id`` follows. The numbering is stored so a
-    restart batches exactly the same rows.
+    Table order is the scan order (file, then row within file). The numbered
+    lines are stored partitioned by batch, so each batch later reads only its
+    own files, and a restart batches exactly the same rows.
     """
     spark = details.sparkSession
-    path = f"{work}/numbered"
+    path = f"{work}/numbered-{batch_rows}"
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        ordered = details.withColumn("_scan", F.monotonically_increasing_id())
-        with_positions(ordered, ["_scan"]).drop("_scan").write.mode("overwrite").parquet(path)
+        numbered = with_scan_positions(details)
+        (numbered.withColumn("batch", (F.col("position") / F.lit(batch_rows)).cast("long"))
+         .write.mode("overwrite").partitionBy("batch").parquet(path))
     return spark.read.parquet(path)
 
 
@@ -82,9 +86,9 @@ def refresh_monthly_sales(sale: DataFrame, details: DataFrame, store: str, batch
     (as a stop between batches would).
     """
     spark = sale.sparkSession
-    lines = numbered_lines(details, f"{store}/_work")
-    n = lines.agg(F.max("position")).first()[0]
-    total = 0 if n is None else int(n) // batch_rows + 1
+    lines = numbered_lines(details, f"{store}/_work", batch_rows)
+    n = lines.agg(F.max("batch")).first()[0]
+    total = 0 if n is None else int(n) + 1
     last = _done(spark, store)
     ran = 0
     for b in range(last + 1, total):
@@ -99,8 +103,7 @@ def stage_batch(spark: SparkSession, sale: DataFrame, lines: DataFrame, store: s
                 batch_rows: int, cfg: ExtractConfig) -> str:
     """Write the merged rows of the months batch ``b`` touches to its staging folder."""
     staging = f"{store}/_staging/batch={b}"
-    pos = F.col("position")
-    batch_lines = lines.where((pos >= b * batch_rows) & (pos < (b + 1) * batch_rows)).drop("position")
+    batch_lines = lines.where(F.col("batch") == b).drop("position", "batch")
     partial = monthly_partials(filter_sales(sales_lines(sale, batch_lines), cfg), cfg.name_grouping)
     partial = partial.select(*PARTIAL_KEYS, "NameProduct", "q_sum", "q_n", "p_sum", "p_n")
     if path_exists(spark, f"{store}/data"):

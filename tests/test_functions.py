@@ -137,3 +137,11 @@ def test_horizon(spark):
     rows = [(D(2026, 1, 1), 150, 311, 1, 7, "tea", 1.0, 5.0), (D(2025, 8, 1), 150, 311, 1, 8, "x", 1.0, 5.0)]
     h = forecast_horizon(_monthly(spark, rows)).first()
     assert (h["target_month"], h["cutoff_date"]) == (D(2026, 2, 1), D(2025, 9, 1))
+
+
+def test_scan_positions_follow_scan_order(spark):
+    from demandcast.operators.positions import with_scan_positions
+    df = spark.range(0, 1000, 1, numPartitions=7).select(F.col("id").alias("v"))
+    got = with_scan_positions(df).orderBy("position").collect()
+    assert [r["position"] for r in got] == list(range(1000))
+    assert [r["v"] for r in got] == list(range(1000))

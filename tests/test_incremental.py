@@ -59,7 +59,7 @@ def test_refresh_resumes_without_double_counting(spark, sf01):
     # A stop between batches.
     assert refresh_monthly_sales(sale, details, store, rows, max_batches=2) == 1
     # A stop inside batch 2: its staging is written, the store is not yet replaced.
-    lines = numbered_lines(details, f"{store}/_work")
+    lines = numbered_lines(details, f"{store}/_work", rows)
     stage_batch(spark, sale, lines, store, 2, rows, DEFAULT_EXTRACT)
     last = refresh_monthly_sales(sale, details, store, rows)
     assert last == (details.count() - 1) // rows
