@@ -11,6 +11,7 @@ from demandcast.functions.scalar import (
     product_key,
     purchase_units,
     r2_from_sums,
+    residuals,
     round2,
     shift_months,
     to_real_units,
@@ -18,6 +19,6 @@ from demandcast.functions.scalar import (
 
 __all__ = [
     "calendar_parts", "clean_double", "fill_name", "log1p_or_null", "month_start",
-    "name_group_key", "normalize_name", "product_key", "purchase_units", "r2_from_sums",
+    "name_group_key", "normalize_name", "product_key", "purchase_units", "r2_from_sums", "residuals",
     "round2", "shift_months", "to_real_units",
 ]

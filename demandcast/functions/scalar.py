@@ -83,6 +83,12 @@ def purchase_units(c, pre_round: bool = True) -> Column:
     return F.ceil(x).cast("long")
 
 
+def residuals(actual, predicted) -> tuple[Column, Column]:
+    """(actual minus predicted, its absolute value)."""
+    e = _col(actual) - _col(predicted)
+    return e, F.abs(e)
+
+
 def fill_name(c) -> Column:
     """A missing product name becomes the placeholder used in reports."""
     return F.coalesce(_col(c), F.lit(UNNAMED_PRODUCT))

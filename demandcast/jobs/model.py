@@ -38,7 +38,8 @@ from demandcast.plans.model import (
     metrics_frame,
 )
 from demandcast.plans.pipeline import run_forecast
-from demandcast.plans.reports import validation_report
+from demandcast.operators.metrics import regression_metrics
+from demandcast.plans.reports import purchase_totals, validation_report
 from demandcast.plans.tuning import PIPELINE_GRID
 from demandcast.runtime import cut_lineage, fresh_dir, shared_dir
 from demandcast.sources.export_csv import parse_export_text, quarantined_rows
@@ -143,6 +144,24 @@ def forecast_next_month_job(spark: SparkSession, base: str) -> DataFrame:
     return forecast_next_month(bundle, monthly(spark, base))
 
 
+def holdout_accuracy_by_product_job(spark: SparkSession, base: str) -> DataFrame:
+    """Holdout MAE, RMSE and R² per product key of the saved model, worst MAE first.
+
+    Shows which series the single global model serves badly.
+    """
+    bundle, _ = trained_bundle(spark, base)
+    test = training_features(spark, base).where(side_label(DEFAULT_FORECAST.split_date) == "test")
+    per = regression_metrics(bundle.score(test), "label", "prediction",
+                             by=("IdProduct", "IdProduct_Unique"), with_count=True)
+    return per.orderBy(F.col("MAE").desc_nulls_last(), "IdProduct_Unique")
+
+
+def purchase_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Next month's positive demand summed per product and warehouse."""
+    bundle, _ = trained_bundle(spark, base)
+    return purchase_totals(forecast_next_month(bundle, monthly(spark, base)))
+
+
 def run_forecast_job(spark: SparkSession, base: str) -> DataFrame:
     """The application over the sale tables: the published purchase list."""
     sale, details = read_table(spark, base, "sale"), read_table(spark, base, "sale_details")

@@ -13,6 +13,7 @@ from demandcast import schemas
 from demandcast.config import DEFAULT_FEATURES, FeatureConfig
 from demandcast.operators.aggregates import SERIES_OF_ROWS, forecast_horizon, latest_per_series
 from demandcast.operators.joins import apply_target_encoding
+from demandcast.operators.setops import append_future
 from demandcast.plans.features import build_features
 
 
@@ -47,8 +48,7 @@ def future_features(monthly: DataFrame, encodings: DataFrame, global_mean: DataF
     Only rows of the target month are kept, then encoded with the given maps.
     """
     placeholders = future_rows(monthly, months_back)
-    combined = monthly.select(*schemas.MONTHLY_COLUMNS).unionByName(
-        placeholders.select(*schemas.MONTHLY_COLUMNS))
+    combined = append_future(monthly.select(*schemas.MONTHLY_COLUMNS), placeholders)
     feats = build_features(combined, inference=True, cfg=cfg)
     target = forecast_horizon(monthly, months_back).select("target_month")
     rows = (feats.join(F.broadcast(target), F.col("date") == F.col("target_month"), "left_semi"))

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT_FORECAST
-from demandcast.functions import clean_double, fill_name, purchase_units, round2, to_real_units
+from demandcast.functions import (
+    clean_double,
+    fill_name,
+    purchase_units,
+    residuals,
+    round2,
+    to_real_units,
+)
 from demandcast.operators.filters import positive_demand
 from demandcast.operators.ordering import order_purchase_list, top_error_products
 
@@ -16,9 +23,10 @@ def validation_report(scored: DataFrame, label: str = "label",
     """Actual and predicted units rounded to cents, and their difference."""
     actual = round2(to_real_units(label))
     predicted = round2(to_real_units(prediction))
+    error, _ = residuals(actual, predicted)
     return scored.select("date", "IdProduct", "IdWarehouse",
                          actual.alias("Actual_Quantity"), predicted.alias("Predicted_Quantity"),
-                         (actual - predicted).alias("Error"))
+                         error.alias("Error"))
 
 
 def comparison_report(scored: DataFrame, label: str = "Quantity_log",
@@ -26,10 +34,11 @@ def comparison_report(scored: DataFrame, label: str = "Quantity_log",
     """Per-row comparison of actual and predicted units, unrounded."""
     real = to_real_units(label)
     pred = to_real_units(prediction)
+    diff, abs_diff = residuals(real, pred)
     return scored.select(F.col("date").alias("Fecha"), F.col("IdProduct").alias("Producto"),
                          F.col("IdWarehouse").alias("Bodega"), real.alias("Real"),
-                         pred.alias("Predicho"), (real - pred).alias("Diferencia"),
-                         F.abs(real - pred).alias("Error_Abs"),
+                         pred.alias("Predicho"), diff.alias("Diferencia"),
+                         abs_diff.alias("Error_Abs"),
                          F.ceil(pred).cast("double").alias("Sugerencia_Compra"))
 
 
@@ -102,3 +111,17 @@ def model_health(metrics: DataFrame, min_r2: float = DEFAULT_FORECAST.min_r2,
     return metrics.select(key, r2_used.alias("r2_used"), source.alias("source"),
                           low.alias("low_quality"), overfit.alias("overfit"),
                           _status(low, F.coalesce(overfit, F.lit(False))).alias("status"))
+
+
+def purchase_totals(forecast: DataFrame) -> DataFrame:
+    """Positive demand summed per product and warehouse over companies and branches.
+
+    One line per item and store, with every name the product was sold under
+    (sorted, comma-separated), ordered like the purchase list.
+    """
+    named = forecast.withColumn("NameProduct", fill_name("NameProduct"))
+    out = (positive_demand(named).groupBy("date", "IdProduct", "IdWarehouse")
+           .agg(F.array_join(F.array_sort(F.collect_set("NameProduct")), ", ").alias("NameProduct"),
+                F.sum("Predicted_Quantity").cast("long").alias("Predicted_Quantity"))
+           .select("date", "IdProduct", "NameProduct", "IdWarehouse", "Predicted_Quantity"))
+    return order_purchase_list(out)

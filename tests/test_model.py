@@ -174,3 +174,23 @@ def test_purchase_units_match_scores(spark, trained, planted):
     assert fc.where(F.col("Predicted_Quantity").isNull()).count() == 0
     probe = spark.createDataFrame([(math.log1p(2.004),)], "p double")
     assert probe.select(purchase_units(to_real_units("p"))).first()[0] == 2
+
+
+def test_purchase_totals_sum_the_purchase_list(spark, trained, planted):
+    from demandcast.plans.reports import purchase_list, purchase_totals
+    result, cfg = trained
+    fc = forecast_next_month(result.bundle, planted, cfg)
+    plist = purchase_list(fc).groupBy("IdProduct", "IdWarehouse").agg(F.sum("Predicted_Quantity").alias("q"))
+    totals = purchase_totals(fc)
+    assert totals.count() == plist.count()
+    joined = totals.join(plist, ["IdProduct", "IdWarehouse"])
+    assert joined.where(F.col("q") != F.col("Predicted_Quantity")).count() == 0
+
+
+def test_accuracy_by_product_covers_every_holdout_row(spark, trained, planted):
+    from demandcast.operators.metrics import regression_metrics
+    result, cfg = trained
+    test = build_features(planted).where(side_label(cfg.split_date) == "test")
+    per = regression_metrics(result.bundle.score(test), "label", "prediction",
+                             by=("IdProduct", "IdProduct_Unique"), with_count=True)
+    assert per.agg(F.sum("n_rows")).first()[0] == test.count()
