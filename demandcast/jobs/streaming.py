@@ -30,11 +30,11 @@ REFRESH_BATCH_ROWS = 100_000
 def stream_monthly_rollup_job(spark: SparkSession, base: str) -> DataFrame:
     """Stream the sale-line table through the rollup and return its final state."""
     out = fresh_dir(spark, "rollup")
-    query = start_monthly_rollup(spark, base, read_table(spark, base, "sale"), f"{out}/table",
+    query = start_monthly_rollup(spark, base, read_table(spark, base, "sale"), f"{out}/rollup",
                                  f"{out}/checkpoint", DEFAULT_EXTRACT,
                                  file_filter="sale_details.parquet", files_per_batch=1)
     query.awaitTermination()
-    return read_rollup(spark, f"{out}/table")
+    return read_rollup(spark, f"{out}/rollup")
 
 
 def incremental_monthly_refresh_job(spark: SparkSession, base: str) -> DataFrame:

@@ -8,13 +8,19 @@ the state holds one entry per series-month (the size of the rollup itself,
 not of the lines). The running aggregate is kept in Spark's state store
 under the checkpoint folder, so a restart resumes from saved progress.
 
-Each micro-batch publishes the complete rollup as a new version of the
-output table and then records the version; a replayed batch rewrites its own
-version, so readers never see a half-written or double-counted table.
+The query runs in update mode: each micro-batch emits only the groups whose
+totals changed, with their full new totals. They are merged into an output
+table partitioned by month: the touched months' other rows are kept, the
+changed groups replaced. The merged months are first written to a staging
+folder of the micro-batch and then swapped into the table, and the batch is
+recorded; a replayed micro-batch finds its complete staging and swaps the
+same rows in again, so the table never double counts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,9 +31,15 @@ from demandcast.config import DEFAULT_EXTRACT, ExtractConfig
 from demandcast.functions import month_start
 from demandcast.operators.filters import filter_sales
 from demandcast.operators.joins import sales_lines
-from demandcast.runtime import path_exists, read_text, write_text
+from demandcast.runtime import path_exists, write_text
 
 ROLLUP_KEYS = ("CreateDate", "IdCompany", "IdWarehouse", "IdBranchCompany", "IdProduct")
+ROLLUP_SCHEMA = T.StructType([
+    T.StructField("IdCompany", T.LongType()), T.StructField("IdWarehouse", T.LongType()),
+    T.StructField("IdBranchCompany", T.LongType()), T.StructField("IdProduct", T.LongType()),
+    T.StructField("Quantity", T.DoubleType()), T.StructField("UnitPrice", T.DoubleType()),
+    T.StructField("CreateDate", T.DateType())])
+ROLLUP_COLUMNS = ROLLUP_KEYS + ("Quantity", "UnitPrice")
 
 
 def rollup_stream(lines: DataFrame, sale: DataFrame, cfg: ExtractConfig = DEFAULT_EXTRACT) -> DataFrame:
@@ -40,11 +52,28 @@ def rollup_stream(lines: DataFrame, sale: DataFrame, cfg: ExtractConfig = DEFAUL
                  F.avg("UnitPrice").cast("double").alias("UnitPrice")))
 
 
-def _publisher(output: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/v={batch_id}")
-        write_text(batch.sparkSession, f"{output}/_latest", str(batch_id))
-    return publish
+def read_rollup(spark: SparkSession, output: str) -> DataFrame:
+    """The rollup table as last published (empty before the first micro-batch)."""
+    if not path_exists(spark, f"{output}/table"):
+        return spark.createDataFrame([], ROLLUP_SCHEMA).select(*ROLLUP_COLUMNS)
+    return spark.read.schema(ROLLUP_SCHEMA).parquet(f"{output}/table").select(*ROLLUP_COLUMNS)
+
+
+def merge_updates(spark: SparkSession, output: str, updates: DataFrame, batch_id: int) -> None:
+    """Merge one micro-batch of changed groups into the month-partitioned table."""
+    staging = f"{output}/_staging/batch={batch_id}"
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        changed = updates.select(*ROLLUP_COLUMNS)
+        months = changed.select("CreateDate").distinct()
+        current = read_rollup(spark, output).join(F.broadcast(months), "CreateDate", "left_semi")
+        same_key = reduce(lambda a, b: a & b,
+                          [current[k].eqNullSafe(changed[k]) for k in ROLLUP_KEYS])
+        kept = current.join(changed, same_key, "left_anti")
+        kept.unionByName(changed).write.mode("overwrite").parquet(staging)
+    staged = spark.read.schema(ROLLUP_SCHEMA).parquet(staging)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("CreateDate").parquet(f"{output}/table"))
+    write_text(spark, f"{output}/_progress/last_batch", str(batch_id))
 
 
 def start_monthly_rollup(spark: SparkSession, lines_dir: str, sale: DataFrame, output: str,
@@ -63,24 +92,11 @@ def start_monthly_rollup(spark: SparkSession, lines_dir: str, sale: DataFrame, o
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     lines = reader.parquet(lines_dir)
-    writer = (rollup_stream(lines, sale, cfg).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_publisher(output)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_updates(batch.sparkSession, output, batch, batch_id)
 
-def read_rollup(spark: SparkSession, output: str) -> DataFrame:
-    """The latest published version of the rollup table."""
-    if not path_exists(spark, f"{output}/_latest"):
-        return spark.createDataFrame([], rollup_schema())
-    version = read_text(spark, f"{output}/_latest").strip()
-    return spark.read.parquet(f"{output}/v={version}")
-
-
-def rollup_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("CreateDate", T.DateType()), T.StructField("IdCompany", T.LongType()),
-        T.StructField("IdWarehouse", T.LongType()), T.StructField("IdBranchCompany", T.LongType()),
-        T.StructField("IdProduct", T.LongType()), T.StructField("Quantity", T.DoubleType()),
-        T.StructField("UnitPrice", T.DoubleType())])
+    writer = (rollup_stream(lines, sale, cfg).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(merge))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -48,6 +48,21 @@ def test_stream_rollup_restart_and_late_lines(spark, sf01):
     assert_same(read_rollup(spark, out), sf01, J.STREAM_MONTHLY_ROLLUP_SQL)
 
 
+def test_replayed_micro_batch_counts_once(spark, sf01):
+    # The same micro-batch merged twice (as after a stop between the merge and
+    # the stream's commit) leaves the table as merging it once.
+    from demandcast.jobs.streaming import STREAM_MONTHLY_ROLLUP_SQL
+    from demandcast.streaming.rollup import merge_updates, rollup_stream
+    out = tempfile.mkdtemp(prefix="merge-")
+    sale, details = read_table(spark, sf01, "sale"), read_table(spark, sf01, "sale_details")
+    first = rollup_stream(details.where(F.col("IdSaleDetails") % 2 == 0), sale)
+    merge_updates(spark, out, first, 0)
+    full = rollup_stream(details, sale)
+    merge_updates(spark, out, full, 1)
+    merge_updates(spark, out, full, 1)
+    assert_same(read_rollup(spark, out), sf01, STREAM_MONTHLY_ROLLUP_SQL)
+
+
 def test_refresh_matches_extraction(spark, odd):
     assert_same(J.incremental_monthly_refresh_job(spark, odd), odd, J.INCREMENTAL_MONTHLY_REFRESH_SQL)
 
