@@ -96,7 +96,36 @@ def default_parallelism(spark: SparkSession) -> int:
     return max(1, int(spark.sparkContext.defaultParallelism))
 
 
+
+
+def scale_conf(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``cores`` task slots.
+
+    Shuffle partitions are sized so that each holds about ``partition_bytes``
+    of input (never fewer than two waves of tasks); scan splits use the same
+    size; adaptive execution coalesces small partitions, splits skewed join
+    partitions and switches joins to broadcast only after measuring the
+    small side.
+    """
+    shuffle = max(2 * cores, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 ** 2),
+    }
+
+
+def apply_conf(spark: SparkSession, conf: dict[str, str]) -> None:
+    """Set runtime SQL settings on the session."""
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+
+
 __all__ = [
     "shared_dir", "run_dir", "fresh_dir", "cut_lineage", "local_path", "path_exists",
-    "write_text", "read_text", "default_parallelism",
+    "write_text", "read_text", "default_parallelism", "scale_conf", "apply_conf",
 ]

@@ -145,3 +145,10 @@ def test_scan_positions_follow_scan_order(spark):
     got = with_scan_positions(df).orderBy("position").collect()
     assert [r["position"] for r in got] == list(range(1000))
     assert [r["v"] for r in got] == list(range(1000))
+
+
+def test_scale_conf_sizes_partitions():
+    from demandcast.runtime import scale_conf
+    conf = scale_conf(100 * 1024 ** 4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert scale_conf(1024, 8)["spark.sql.shuffle.partitions"] == "16"

@@ -30,7 +30,10 @@ SMALL_GRID = [{"num_leaves": 31, "min_data_in_leaf": 5, "n_estimators": 15},
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    """200 series over 36 months: a level per product times a yearly season, small noise."""
+    """200 series over 36 months: a level per product times a yearly season, small noise.
+
+    Made up for the test: a signal the model must learn, not real sales.
+    """
     months = spark.range(36).select(F.add_months(F.lit("2022-01-01").cast("date"),
                                                  F.col("id").cast("int")).alias("CreateDate"))
     series = spark.range(200).select(F.col("id").alias("s"))
