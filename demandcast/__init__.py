@@ -7,4 +7,4 @@ produces next month's purchase list. Every step is a DataFrame transformation
 or an MLlib stage, so the work is partitioned across the cluster.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -41,7 +41,7 @@ from demandcast.plans.pipeline import run_forecast
 from demandcast.operators.metrics import regression_metrics
 from demandcast.plans.reports import purchase_totals, validation_report
 from demandcast.plans.tuning import PIPELINE_GRID
-from demandcast.runtime import cut_lineage, fresh_dir, shared_dir
+from demandcast.runtime import cut_lineage, fresh_dir, rename_path, shared_dir
 from demandcast.sources.export_csv import parse_export_text, quarantined_rows
 from demandcast.sources.reports import read_report, write_report
 from demandcast.sources.tables import read_table, table_path
@@ -67,12 +67,19 @@ def bundle_location(spark: SparkSession, base: str, tables=("monthly_sales",), e
 
 
 def trained_bundle(spark: SparkSession, base: str) -> tuple[ForecastBundle, str]:
-    """The bundle trained on the monthly feed's feature rows, trained once."""
+    """The bundle trained on the monthly feed's feature rows, trained once.
+
+    A new bundle is written to a private folder of this run and then renamed
+    into place, so a job in another process sees either no bundle or a
+    whole one; if another process published first, its bundle is used.
+    """
     path = bundle_location(spark, base)
     if not bundle_exists(spark, path):
         result = train_forecaster(training_features(spark, base), DEFAULT_FORECAST, PIPELINE_GRID)
-        result.search.scores.write.mode("overwrite").parquet(f"{path}/search")
-        result.bundle.save(path)
+        private = fresh_dir(spark, "bundle")
+        result.search.scores.write.mode("overwrite").parquet(f"{private}/search")
+        result.bundle.save(private)
+        rename_path(spark, private, path)
     return ForecastBundle.load(spark, path), path
 
 

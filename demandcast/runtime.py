@@ -92,6 +92,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename ``src`` to ``dst`` (atomic on HDFS-like stores); False if ``dst`` exists."""
+    jvm = spark.sparkContext._jvm
+    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
+    fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(d):
+        return False
+    return bool(fs.rename(s, d))
+
+
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, int(spark.sparkContext.defaultParallelism))
 
@@ -128,4 +138,5 @@ def apply_conf(spark: SparkSession, conf: dict[str, str]) -> None:
 __all__ = [
     "shared_dir", "run_dir", "fresh_dir", "cut_lineage", "local_path", "path_exists",
     "write_text", "read_text", "default_parallelism", "scale_conf", "apply_conf",
+    "rename_path",
 ]

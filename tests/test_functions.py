@@ -152,3 +152,29 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 * 1024 ** 4, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert scale_conf(1024, 8)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_empty_report_keeps_its_header(spark):
+    import os
+    import tempfile
+    from demandcast.schemas import PURCHASE_LIST
+    from demandcast.sources.reports import read_report, write_report
+    out = os.path.join(tempfile.mkdtemp(prefix="report-"), "purchase_list")
+    write_report(spark.createDataFrame([], PURCHASE_LIST), out)
+    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    lines = [open(os.path.join(out, f)).read() for f in parts]
+    assert any(t.startswith("date,IdProduct,NameProduct,IdWarehouse,Predicted_Quantity") for t in lines)
+    assert read_report(spark, out, PURCHASE_LIST).count() == 0
+
+
+def test_report_round_trip_of_awkward_names(spark):
+    import tempfile
+    from demandcast.schemas import PURCHASE_LIST
+    from demandcast.sources.reports import read_report, write_report
+    # Made-up names for the test: quotes, commas, a tab, edge spaces, a decomposed accent.
+    names = ['say "hi", ok', "\tlead tab", "  edge  ", "café", "x" * 600, "SIN NOMBRE", ""]
+    rows = [(dt.date(2026, 2, 1), i, n, 311, i + 1) for i, n in enumerate(names)]
+    out = tempfile.mkdtemp(prefix="report-") + "/r"
+    write_report(spark.createDataFrame(rows, PURCHASE_LIST), out)
+    back = sorted(tuple(r) for r in read_report(spark, out, PURCHASE_LIST).collect())
+    assert back == sorted(rows)
