@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT_EXTRACT, ExtractConfig
@@ -64,5 +64,9 @@ def positive_demand(df: DataFrame, col: str = "Predicted_Quantity") -> DataFrame
 
 
 def target_month_rows(df: DataFrame, month, date_col: str = "date") -> DataFrame:
-    """Rows of the forecast month; ``month`` is a date or a one-row column alias."""
-    return df.where(F.col(date_col) == (F.lit(_as_date(month)) if not hasattr(month, "_jc") else month))
+    """Rows of the forecast month; ``month`` is a date, ISO text or a Column.
+
+    No row matches a month without data, giving an empty result.
+    """
+    target = month if isinstance(month, Column) else F.lit(_as_date(month))
+    return df.where(F.col(date_col) == target)

@@ -178,3 +178,12 @@ def test_report_round_trip_of_awkward_names(spark):
     write_report(spark.createDataFrame(rows, PURCHASE_LIST), out)
     back = sorted(tuple(r) for r in read_report(spark, out, PURCHASE_LIST).collect())
     assert back == sorted(rows)
+
+
+def test_target_month_rows_and_split(spark):
+    from demandcast.operators.filters import split_by_date, target_month_rows
+    df = spark.createDataFrame([(D(2024, 12, 1),), (D(2025, 1, 1),), (D(2025, 2, 1),)], "date date")
+    assert target_month_rows(df, "2025-01-01").count() == 1
+    assert target_month_rows(df, D(2030, 1, 1)).count() == 0
+    train, test = split_by_date(df, "2025-01-01")
+    assert (train.count(), test.count()) == (1, 2)
