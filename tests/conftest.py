@@ -21,6 +21,7 @@ def spark():
     builder = (SparkSession.builder.master("local[8]").appName("demandcast-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "8g"))
     session = builder.getOrCreate()

@@ -187,3 +187,11 @@ def test_target_month_rows_and_split(spark):
     assert target_month_rows(df, D(2030, 1, 1)).count() == 0
     train, test = split_by_date(df, "2025-01-01")
     assert (train.count(), test.count()) == (1, 2)
+
+
+def test_command_line_runs_a_job(spark, sf001):
+    import tempfile
+    from demandcast.__main__ import main
+    out = tempfile.mkdtemp(prefix="cli-") + "/monthly"
+    assert main(["job", "forecast_horizon", "--tables", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 1
