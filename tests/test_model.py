@@ -197,3 +197,28 @@ def test_accuracy_by_product_covers_every_holdout_row(spark, trained, planted):
     per = regression_metrics(result.bundle.score(test), "label", "prediction",
                              by=("IdProduct", "IdProduct_Unique"), with_count=True)
     assert per.agg(F.sum("n_rows")).first()[0] == test.count()
+
+
+def test_refit_with_same_seed_and_partitioning_is_repeatable(spark, planted):
+    from demandcast.plans.model import fit_gbt
+    from demandcast.runtime import cut_lineage
+    encoded, _, _ = encoded_features(build_features(planted), DEFAULT_FORECAST.with_(split_date="2024-07-01"))
+    train = cut_lineage(design_matrix(encoded, DEFAULT_FORECAST.features).where(F.col("side") == "train"))
+    settings = {"num_leaves": 31, "min_data_in_leaf": 20, "n_estimators": 10}
+    a = fit_gbt(train, settings).transform(train).select("IdProduct", "date", "prediction").collect()
+    b = fit_gbt(train, settings).transform(train).select("IdProduct", "date", "prediction").collect()
+    pa = {(r[0], r[1]): r[2] for r in a}
+    assert all(abs(pa[(r[0], r[1])] - r[2]) <= 1e-6 for r in b)
+    assert all(math.isfinite(v) for v in pa.values())
+
+
+def test_empty_holdout_gives_one_row_of_nulls(trained, planted):
+    result, cfg = trained
+    row = backtest(result.bundle, build_features(planted), cfg.with_(split_date="2030-01-01")).collect()
+    assert len(row) == 1 and row[0]["MAE"] is None and row[0]["RMSE"] is None and row[0]["R2"] is None
+
+
+def test_missing_bundle_is_a_clear_error(spark):
+    from demandcast.plans.model import MissingBundle
+    with pytest.raises(MissingBundle):
+        ForecastBundle.load(spark, tempfile.mkdtemp(prefix="nobundle-") + "/none")
