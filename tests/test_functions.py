@@ -195,3 +195,41 @@ def test_command_line_runs_a_job(spark, sf001):
     out = tempfile.mkdtemp(prefix="cli-") + "/monthly"
     assert main(["job", "forecast_horizon", "--tables", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_extraction_small_case(spark):
+    # Made-up sales for the test: product 1 under two spellings, lines that the
+    # filters drop, a product with only five valid months, and one product
+    # split across two warehouses.
+    from demandcast.config import DEFAULT_EXTRACT
+    from demandcast.plans.extraction import extract_monthly_sales
+    from demandcast.schemas import SALE, SALE_DETAILS
+    sales, lines = [], []
+
+    def add(product, name, month, qty=1.0, price=10.0, company=150, status=19, wh=258, day=None):
+        sid = len(sales) + 1
+        when = day or dt.datetime(2024, month, 15, 10, 0)
+        sales.append((sid, f"F001-{sid:08d}", 1, when, company, 1, wh, status))
+        lines.append((1000 + sid, sid, product, name, qty, price, qty * price))
+
+    for m in range(1, 7):
+        add(1, "Tea", m)
+    add(1, " tea", 1, qty=7.0, price=20.0)
+    add(1, "Tea", 2, status=20)
+    add(1, "Tea", 2, company=151)
+    add(1, "Tea", 1, day=dt.datetime(2022, 12, 31, 9, 0))
+    for m in range(1, 6):
+        add(2, "Soap", m)
+    add(2, "Soap", 6, price=1.0)
+    for m in range(1, 7):
+        add(3, "Mop", m, wh=258 if m <= 3 else 259)
+    sale = spark.createDataFrame(sales, SALE)
+    details = spark.createDataFrame(lines, SALE_DETAILS)
+    raw = extract_monthly_sales(sale, details, DEFAULT_EXTRACT).collect()
+    clean = extract_monthly_sales(sale, details, DEFAULT_EXTRACT.with_(name_grouping="clean")).collect()
+    assert (len(raw), len(clean)) == (13, 12)
+    jan = [r for r in clean if r["IdProduct"] == 1 and r["CreateDate"] == D(2024, 1, 1)]
+    assert len(jan) == 1 and jan[0]["Quantity"] == 8.0 and jan[0]["UnitPrice"] == 15.0
+    assert {r["NameProduct"] for r in raw if r["IdProduct"] == 1} == {"tea"}
+    assert not [r for r in raw if r["IdProduct"] == 2]
+    assert [r["CreateDate"] for r in raw] == sorted((r["CreateDate"] for r in raw), reverse=True)
