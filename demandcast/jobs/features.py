@@ -9,9 +9,9 @@ from demandcast.config import DEFAULT_FEATURES, DEFAULT_FORECAST, FEATURES, SERI
 from demandcast.functions import product_key
 from demandcast.operators.aggregates import fit_target_encoding, global_mean
 from demandcast.operators.filters import side_label
-from demandcast.operators.ordering import preview
+from demandcast.operators.ordering import order_by_date, preview
 from demandcast.operators.positions import add_test_fold, with_positions
-from demandcast.operators.windows import series_features
+from demandcast.operators.windows import add_lags, add_rolling_means
 from demandcast.plans.features import base_columns, build_features
 from demandcast.plans.forecaster import encoded_features
 from demandcast.plans.model import design_matrix
@@ -173,22 +173,21 @@ def _logged(spark, base):
 def series_lag_features_job(spark: SparkSession, base: str) -> DataFrame:
     """Log quantity 1, 3 and 6 rows earlier in each series, for every row."""
     cfg = DEFAULT_FEATURES
-    out = series_features(_logged(spark, base), cfg.keys, ("date",) + cfg.tie_break,
-                          lags=cfg.lags, windows=())
+    out = add_lags(_logged(spark, base), cfg.keys, ("date",) + cfg.tie_break, lags=cfg.lags)
     return out.select(*MONTHLY_COLUMNS, "IdProduct_Unique", "Quantity_log", "lag_1", "lag_3", "lag_6")
 
 
 def series_rolling_means_job(spark: SparkSession, base: str) -> DataFrame:
     """Mean log quantity of up to 3, 6 and 12 earlier rows in each series."""
     cfg = DEFAULT_FEATURES
-    out = series_features(_logged(spark, base), cfg.keys, ("date",) + cfg.tie_break,
-                          lags=(), windows=cfg.windows)
+    out = add_rolling_means(_logged(spark, base), cfg.keys, ("date",) + cfg.tie_break,
+                            windows=cfg.windows)
     return out.select(*MONTHLY_COLUMNS, "IdProduct_Unique", "Quantity_log", "roll_3", "roll_6", "roll_12")
 
 
 def build_training_features_job(spark: SparkSession, base: str) -> DataFrame:
     """Complete feature rows, oldest first."""
-    return training_features(spark, base).select(*FEATURE_TABLE_COLUMNS).orderBy("date")
+    return order_by_date(training_features(spark, base).select(*FEATURE_TABLE_COLUMNS))
 
 
 def build_inference_features_job(spark: SparkSession, base: str) -> DataFrame:

@@ -23,6 +23,7 @@ from demandcast.operators.aggregates import (
 )
 from demandcast.operators.filters import filter_sales
 from demandcast.operators.joins import keep_eligible, sales_lines
+from demandcast.operators.ordering import order_by_date
 from demandcast.plans.features import build_features
 from demandcast.runtime import cut_lineage
 
@@ -62,7 +63,7 @@ def extract_monthly_sales(sale: DataFrame, details: DataFrame,
     """
     monthly = monthly_from_lines(sales_lines(sale, details), cfg)
     monthly = monthly.select(*schemas.MONTHLY_COLUMNS)
-    return monthly.orderBy(F.col("CreateDate").desc()) if ordered else monthly
+    return order_by_date(monthly, descending=True, col="CreateDate") if ordered else monthly
 
 
 def sales_to_features(sale: DataFrame, details: DataFrame,

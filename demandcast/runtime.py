@@ -49,11 +49,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for plain filesystem calls."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the filesystem that Spark writes to."""
     jvm = spark.sparkContext._jvm
@@ -136,7 +131,7 @@ def apply_conf(spark: SparkSession, conf: dict[str, str]) -> None:
 
 
 __all__ = [
-    "shared_dir", "run_dir", "fresh_dir", "cut_lineage", "local_path", "path_exists",
+    "shared_dir", "run_dir", "fresh_dir", "cut_lineage", "path_exists",
     "write_text", "read_text", "default_parallelism", "scale_conf", "apply_conf",
     "rename_path",
 ]
