@@ -187,7 +187,8 @@ def series_rolling_means_job(spark: SparkSession, base: str) -> DataFrame:
 
 def build_training_features_job(spark: SparkSession, base: str) -> DataFrame:
     """Complete feature rows, oldest first."""
-    return order_by_date(training_features(spark, base).select(*FEATURE_TABLE_COLUMNS))
+    f = training_features(spark, base).select(*FEATURE_TABLE_COLUMNS)
+    return order_by_date(f, then=SERIES_KEYS)
 
 
 def build_inference_features_job(spark: SparkSession, base: str) -> DataFrame:

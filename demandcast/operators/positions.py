@@ -26,8 +26,11 @@ def with_positions(df: DataFrame, order, num_partitions: int | None = None,
     """
     spark = df.sparkSession
     parts = num_partitions or default_parallelism(spark)
-    sort_cols = [F.col(c).asc_nulls_first() for c in order]
-    ranked = (df.repartitionByRange(parts, *sort_cols)
+    # A unique last key lets the range partitioner split a large group of
+    # rows that tie on every order column (such rows are interchangeable).
+    sort_cols = [F.col(c).asc_nulls_first() for c in order] + [F.col("_tie").asc()]
+    ranked = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(parts, *sort_cols)
               .sortWithinPartitions(*sort_cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
@@ -41,7 +44,7 @@ def with_positions(df: DataFrame, order, num_partitions: int | None = None,
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (ranked.join(F.broadcast(offsets), "_pid")
             .withColumn(col, (F.col("_off") + local).cast("long"))
-            .drop("_pid", "_mid", "_off"))
+            .drop("_pid", "_mid", "_off", "_tie"))
 
 
 def with_scan_positions(df: DataFrame, col: str = "position") -> DataFrame:

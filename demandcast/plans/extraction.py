@@ -63,7 +63,10 @@ def extract_monthly_sales(sale: DataFrame, details: DataFrame,
     """
     monthly = monthly_from_lines(sales_lines(sale, details), cfg)
     monthly = monthly.select(*schemas.MONTHLY_COLUMNS)
-    return order_by_date(monthly, descending=True, col="CreateDate") if ordered else monthly
+    if not ordered:
+        return monthly
+    return order_by_date(monthly, descending=True, col="CreateDate",
+                         then=("IdCompany", "IdWarehouse", "IdBranchCompany", "IdProduct", "NameProduct"))
 
 
 def sales_to_features(sale: DataFrame, details: DataFrame,

@@ -233,3 +233,15 @@ def test_extraction_small_case(spark):
     assert {r["NameProduct"] for r in raw if r["IdProduct"] == 1} == {"tea"}
     assert not [r for r in raw if r["IdProduct"] == 2]
     assert [r["CreateDate"] for r in raw] == sorted((r["CreateDate"] for r in raw), reverse=True)
+
+
+def test_positions_split_a_large_group_of_copies(spark):
+    from demandcast.operators.positions import with_positions
+    # Made-up rows: a third of them are identical copies of one row.
+    df = spark.range(900).select(F.when(F.col("id") % 3 == 0, F.lit(5)).otherwise(F.col("id")).alias("k"))
+    ranked = with_positions(df, ["k"], num_partitions=6)
+    assert sorted(r["position"] for r in ranked.collect()) == list(range(900))
+    sizes = [n for n in ranked.groupBy(F.spark_partition_id()).count().toPandas()["count"]]
+    assert max(sizes) < 300
+    ordered = [r["k"] for r in ranked.orderBy("position").collect()]
+    assert ordered == sorted(ordered)
