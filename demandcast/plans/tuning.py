@@ -4,8 +4,9 @@ Training rows get global positions in time order (see
 ``operators.positions``); fold i tests one block of positions and trains on
 every earlier position, never a later one. Each (candidate, fold) fit is an
 ordinary distributed MLlib job; several are submitted at once from a thread
-pool so that small fits share the cluster instead of queueing. Only scalar
-scores and the chosen settings come back to the driver.
+pool so that small fits share the cluster instead of queueing, and fewer
+when each fit's rows already span the cluster. Only scalar scores and the
+chosen settings come back to the driver.
 """
 
 from __future__ import annotations
@@ -94,7 +95,11 @@ def grid_search(train: DataFrame, grid, order, n_folds: int = 5, scoring: str =
         return _fold_score(model.transform(data.where((pos >= start) & (pos < end))), scoring)
 
     jobs = [(ci, fi) for ci in range(len(grid)) for fi in range(n_folds)]
-    workers = parallelism or max(1, min(len(jobs), 2 * default_parallelism(spark)))
+    # Each fit keeps its own binned copy of its rows, so only as many fits run
+    # at once as fill the task slots about twice: many when a fit needs one
+    # partition, about two when the rows span the whole cluster.
+    slots = default_parallelism(spark)
+    workers = parallelism or max(1, min(len(jobs), (2 * slots) // parts))
     try:
         with ThreadPoolExecutor(max_workers=workers) as pool:
             results = list(pool.map(run, jobs))
