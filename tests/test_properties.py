@@ -67,3 +67,31 @@ def test_features_match_brute_force(spark, rows, parts):
                             + [r[n] for n in names]) for r in got)
     want_keys = Counter(_key(list(r) + [f[n] for n in names]) for r, f in brute_force(rows))
     assert got_keys == want_keys
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(row, min_size=2, max_size=30), st.integers(0, 10_000),
+       st.sampled_from([0.0, 3.0, 1000.0, None]))
+def test_own_quantity_never_moves_own_features(spark, rows, pick, new_qty):
+    # Keep the rows whose (series, month) is unique, then change one of them.
+    def series_month(r):
+        return (r[1], r[4], r[5], r[3], r[2], r[0])
+    counts = Counter(series_month(r) for r in rows)
+    alone = [i for i, r in enumerate(rows) if counts[series_month(r)] == 1]
+    if not alone:
+        return
+    i = alone[pick % len(alone)]
+    changed = list(rows)
+    changed[i] = rows[i][:6] + (new_qty,) + rows[i][7:]
+    names = ["lag_1", "lag_3", "lag_6", "roll_3", "roll_6", "roll_12"]
+
+    def features_of(data):
+        out = build_features(spark.createDataFrame(data, MONTHLY_SALES), inference=True).collect()
+        return Counter(
+            _key([r["CreateDate"], r["IdCompany"], r["IdWarehouse"], r["IdProduct"], r["NameProduct"]]
+                 + [r[n] for n in names])
+            for r in out
+            if (r["CreateDate"], r["IdCompany"], r["IdWarehouse"], r["IdProduct"], r["NameProduct"])
+            == (rows[i][0], rows[i][1], rows[i][2], rows[i][4], rows[i][5]))
+
+    assert features_of(rows) == features_of(changed)
