@@ -120,7 +120,7 @@ class ForecastBundle:
 
     def save(self, path: str) -> None:
         """Write model, maps, global mean and metrics together under ``path``."""
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         self.model.write().overwrite().save(f"{path}/model")
         if self.encodings is not None:
             (self.encodings.select("encoded_column", "category", "n", "te")
