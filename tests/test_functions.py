@@ -245,3 +245,16 @@ def test_positions_split_a_large_group_of_copies(spark):
     assert max(sizes) < 300
     ordered = [r["k"] for r in ranked.orderBy("position").collect()]
     assert ordered == sorted(ordered)
+
+
+def test_purchase_list_fills_filters_and_sorts_by_code_point(spark):
+    from demandcast.plans.reports import purchase_list
+    # Made-up forecast rows for the test.
+    rows = [(D(2026, 2, 1), 150, 9, "zeta", 1, 312, 2), (D(2026, 2, 1), 150, 8, None, 1, 311, 3),
+            (D(2026, 2, 1), 150, 7, "écran", 1, 311, 1), (D(2026, 2, 1), 150, 6, "alfa", 1, 312, 4),
+            (D(2026, 2, 1), 150, 5, "alfa", 1, 311, 0), (D(2026, 2, 1), 151, 4, "alfa", 2, 311, 5)]
+    schema = ("date date, IdCompany long, IdProduct long, NameProduct string, IdBranchCompany long, "
+              "IdWarehouse long, Predicted_Quantity long")
+    got = [tuple(r) for r in purchase_list(spark.createDataFrame(rows, schema)).collect()]
+    assert [(r[2], r[3], r[1]) for r in got] == [
+        ("SIN NOMBRE", 311, 8), ("alfa", 311, 4), ("alfa", 312, 6), ("zeta", 312, 9), ("écran", 311, 7)]
