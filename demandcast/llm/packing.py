@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,41 +26,53 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 
 # Byte-level BPE never merges across a single space between two other
-# characters, so text is cut there and each distinct unit is encoded once.
-_UNIT_START = re.compile(r"(?<=\S)(?= \S)")
-_CACHED_UNITS = 800_000
-_encoders: dict[int, "UnitEncoder"] = {}
+# characters, so text is cut there and each distinct word is encoded once.
+_WORD_START = re.compile(r"(?<=\S) (?=\S)")
+_WIDE_GAP = re.compile(r"\s\s")
+_CACHED_WORDS = 1_000_000
+_encoders: dict[int, "WordEncoder"] = {}
 
 
-class UnitEncoder:
-    """Encodes texts with a tokenizer, remembering the ids of units seen before."""
+class WordEncoder:
+    """Encodes texts with a tokenizer, remembering the ids of words seen before."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # ids of a word with the space before it
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) + len(words) > _CACHED_WORDS:
+            self.known.clear()
+        tokenize = self.tokenizer.model.tokenize
+        for word in [w for w in words if w not in self.known]:
+            if word.isascii() and word.isalpha():  # one merge unit as it stands; the model writes a space as Ġ
+                self.known[word] = array("I", [t.id for t in tokenize(f"Ġ{word}")]).tobytes()
+            else:
+                self.known[word] = self._ids(f" {word}")
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        units = _UNIT_START.split(text)
+        first, *words = _WORD_START.split(text) if _WIDE_GAP.search(text) else text.split(" ")
         known = self.known
-        new = list({u for u in units if u not in known})
-        if new:
-            if len(known) + len(new) > _CACHED_UNITS:
-                known.clear()
-                new = list(set(units))
-            for unit, enc in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[unit] = np.array(enc.ids, "<u4").tobytes()
-        return b"".join([known[u] for u in units])
-
-
-def _encoder(definition: str) -> UnitEncoder:
-    """One encoder per worker process and definition; tasks share its memory of units."""
+        try:
+            rest = [known[w] for w in words]
+        except KeyError:
+            self._learn(set(words))
+            rest = [known[w] for w in words]
+        return b"".join([self._ids(first), *rest])
+
+
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder per worker process and definition; tasks share its memory of words."""
     key = hash(definition)
     if key not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _encoders[key] = UnitEncoder(definition)
+        _encoders[key] = WordEncoder(definition)
     return _encoders[key]
 
 

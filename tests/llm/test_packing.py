@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from demandcast.llm.packing import OpenSequences, UnitEncoder, pack_documents, pack_pieces
+from demandcast.llm.packing import OpenSequences, WordEncoder, pack_documents, pack_pieces
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -17,8 +17,8 @@ def tokenizer():
     return Tokenizer.from_file(PATH)
 
 
-def test_units_give_the_tokenizer_ids(tokenizer):
-    encoder = UnitEncoder(open(PATH, encoding="utf-8").read())
+def test_words_give_the_tokenizer_ids(tokenizer):
+    encoder = WordEncoder(open(PATH, encoding="utf-8").read())
     rng = np.random.default_rng(3)
     texts = ["", " ", "a  b", "a \n \n b", "x<|endoftext|> y", "it's  1,234\t\t9 é漢😀   z", "a" * 3000]
     texts += ["".join(rng.choice(list("ab 1.\n\t'sé   "), 40)) for _ in range(2000)]
