@@ -68,8 +68,9 @@ def repeated_units(docs: DataFrame, unit: str = "line", min_words: int = MIN_WOR
     place = F.struct("doc_id", "start")
     repeated = (units.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                 .where("n > 1").drop("n"))
-    return (units.join(repeated, ["high", "low"]).where(place > F.col("first"))
-            .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).cast(SPANS).alias("removed")))
+    return cut_lineage(
+        units.join(repeated, ["high", "low"]).where(place > F.col("first"))
+        .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).cast(SPANS).alias("removed")))
 
 
 def drop_repeated_units(docs: DataFrame, unit: str = "line", min_words: int = MIN_WORDS,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from demandcast.llm.spans import SPANS, cut_spans, merge
+from demandcast.llm.spans import SPANS, cut_spans, merge, split_by_ids
 from demandcast.runtime import cut_lineage
 
 PASSAGE_WORDS = 50
@@ -150,12 +150,13 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS,
     first = texts.groupBy("md5", "n").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     copies = cut_lineage(texts.join(first, ["md5", "n"]).where("doc_id > a").select("doc_id", "n")
                          .join(found, "doc_id", "left_semi"))
-    passages = cut_lineage(_extended(docs.join(found.join(copies, "doc_id", "left_anti"), "doc_id"), passage_words))
-    earlier = (passages.groupBy("passage").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-               .where("a < b").select("passage", "a"))
+    found = found.join(copies, "doc_id", "left_anti")
+    concerned, _ = split_by_ids(docs, found)
+    passages = cut_lineage(_extended(concerned.join(found, "doc_id"), passage_words))
+    earlier = passages.groupBy("passage").agg(F.min("doc_id").alias("a"))
     spans = (passages.join(earlier, "passage").where("doc_id > a").select("doc_id", "start", "end")
              .unionAll(copies.select("doc_id", F.lit(0), "n")))
-    return _joined(spans)
+    return cut_lineage(_joined(spans))
 
 
 def _joined(spans: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
@@ -30,6 +30,30 @@ def without(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join([text[a:b] for a, b in zip(cuts[::2], cuts[1::2])])
 
 
+FILTER_BITS = 22
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """``docs`` in two parts: those whose id may be in ``ids`` (``doc_id``), and those whose id is not.
+
+    Only the first part needs to be shuffled to meet a table of these ids.
+    The ids are kept as hashed bits, 64 to a row and 65,536 rows at most
+    whatever their number, so the filter can always be broadcast. With many
+    more ids than bits the first part nears the whole table, and stays right.
+    """
+    def at(column: str) -> tuple[Column, Column]:
+        place = F.shiftrightunsigned(F.xxhash64(column), 64 - FILTER_BITS)
+        return F.shiftright(place, 6), F.element_at(F.lit(masks), (place.bitwiseAND(63) + 1).cast("int"))
+
+    masks = [1 << i for i in range(63)] + [-(1 << 63)]
+    word, mask = at("doc_id")
+    bits = ids.select(word.alias("_word"), mask.alias("_mask")).groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
+    word, mask = at(id_col)
+    marked = docs.withColumn("_word", word).join(F.broadcast(bits), "_word", "left")
+    maybe = F.coalesce(F.col("_bits").bitwiseAND(mask) != 0, F.lit(False))
+    return marked.where(maybe).select(*docs.columns), marked.where(~maybe).select(*docs.columns)
+
+
 def cut_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               removed_col: str | None = "removed") -> DataFrame:
     """``docs`` with the spans of ``spans`` (``doc_id, removed``; one row an id) cut out of the text.
@@ -49,8 +73,10 @@ def cut_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_co
 
     at = docs.columns.index(text_col)
     found = spans.select(F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))
-    joined = docs.join(found, docs[id_col] == found["_id"], "left").drop("_id")
-    done = joined.mapInArrow(cut, joined.schema)
+    maybe, untouched = split_by_ids(docs, spans, id_col)
+    joined = maybe.join(found, F.col(id_col) == F.col("_id"), "left").drop("_id")
+    done = joined.mapInArrow(cut, joined.schema).unionByName(
+        untouched.withColumn("_removed", F.lit(None).cast(SPANS)))
     if removed_col is None:
         return done.drop("_removed")
     return done.withColumn(removed_col, F.coalesce("_removed", F.array().cast(SPANS))).drop("_removed")
