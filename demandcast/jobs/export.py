@@ -10,7 +10,9 @@ from demandcast.operators.filters import filter_monthly_price, side_label
 from demandcast.operators.positions import add_test_fold, with_positions
 from demandcast.plans.features import notebook_features
 from demandcast.plans.reports import actual_vs_predicted, comparison_report, top_error_report
+from demandcast.runtime import cut_lineage, fresh_dir
 from demandcast.sources.export_csv import typed_export_lines
+from demandcast.sources.reports import write_report
 from demandcast.sources.tables import read_table
 
 _ID = "CASE WHEN regexp_full_match(v, '[0-9]+') THEN TRY_CAST(v AS BIGINT) END"
@@ -133,19 +135,25 @@ def _notebook_test(spark, base):
     return f.where(side_label(DEFAULT_FORECAST.split_date) == "test")
 
 
-def comparison_report_standin_job(spark: SparkSession, base: str) -> DataFrame:
-    """Per holdout row: actual and roll_3-predicted units and their differences."""
+def _comparison(spark: SparkSession, base: str) -> DataFrame:
     return comparison_report(_notebook_test(spark, base), label="Quantity_log", prediction="roll_3")
 
 
+def comparison_report_standin_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per holdout row: actual and roll_3-predicted units and their differences, also written as headed CSV."""
+    report = cut_lineage(_comparison(spark, base))
+    write_report(report, fresh_dir(spark, "comparison_report"))
+    return report
+
+
 def actual_vs_predicted_standin_job(spark: SparkSession, base: str) -> DataFrame:
     """Actual and stand-in units per holdout row with the actual range."""
-    return actual_vs_predicted(comparison_report_standin_job(spark, base))
+    return actual_vs_predicted(_comparison(spark, base))
 
 
 def top_error_products_standin_job(spark: SparkSession, base: str) -> DataFrame:
     """The ten products with the largest mean absolute stand-in error."""
-    return top_error_report(comparison_report_standin_job(spark, base), 10)
+    return top_error_report(_comparison(spark, base), 10)
 
 
 def time_series_folds_notebook_job(spark: SparkSession, base: str) -> DataFrame:

@@ -41,7 +41,7 @@ from demandcast.plans.pipeline import run_forecast
 from demandcast.operators.metrics import regression_metrics
 from demandcast.plans.reports import purchase_totals, validation_report
 from demandcast.plans.tuning import PIPELINE_GRID
-from demandcast.runtime import cut_lineage, fresh_dir, rename_path, shared_dir
+from demandcast.runtime import cut_lineage, file_stamps, fresh_dir, rename_path, shared_dir
 from demandcast.sources.export_csv import parse_export_text, quarantined_rows
 from demandcast.sources.reports import read_report, write_report
 from demandcast.sources.tables import read_table, table_path
@@ -50,12 +50,7 @@ from demandcast.sources.tables import read_table, table_path
 def _fingerprint(spark: SparkSession, base: str, tables, extra) -> str:
     parts = [__version__, json.dumps(extra, sort_keys=True, default=str)]
     for t in tables:
-        p = table_path(base, t)
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        st = fs.getFileStatus(hpath)
-        parts.append(f"{fs.makeQualified(hpath).toString()}:{st.getLen()}:{st.getModificationTime()}")
+        parts += file_stamps(spark, table_path(base, t))
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 

@@ -16,6 +16,8 @@ from demandcast.plans.extraction import (
     filtered_lines,
     sales_to_features,
 )
+from demandcast.runtime import fresh_dir
+from demandcast.sources.reports import write_report
 from demandcast.sources.tables import read_table
 
 # Joined lines: every line with a header, with the header's fields.
@@ -128,8 +130,12 @@ def normalize_product_names_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sales_to_features_job(spark: SparkSession, base: str) -> DataFrame:
-    """Extraction then the training feature job; fails if extraction finds nothing."""
-    features, _ = sales_to_features(*_tables(spark, base), DEFAULT_EXTRACT)
+    """Extraction then the training feature job; fails if extraction finds nothing.
+
+    The row counts of both stages are written as a headed CSV report.
+    """
+    features, counts = sales_to_features(*_tables(spark, base), DEFAULT_EXTRACT)
+    write_report(counts, fresh_dir(spark, "stage_counts"))
     return features.select(*FEATURE_TABLE_COLUMNS)
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.config import DEFAULT_EXTRACT
 from demandcast.jobs.sales import EXTRACT_MONTHLY_SALES_SQL, FILTERED_LINES_SQL
-from demandcast.runtime import fresh_dir
-from demandcast.sources.tables import read_table
+from demandcast.runtime import fresh_dir, is_folder
+from demandcast.sources.tables import read_table, table_path
 from demandcast.streaming.refresh import read_monthly_store, refresh_monthly_sales
 from demandcast.streaming.rollup import read_rollup, start_monthly_rollup
 
@@ -30,9 +30,12 @@ REFRESH_BATCH_ROWS = 100_000
 def stream_monthly_rollup_job(spark: SparkSession, base: str) -> DataFrame:
     """Stream the sale-line table through the rollup and return its final state."""
     out = fresh_dir(spark, "rollup")
-    query = start_monthly_rollup(spark, base, read_table(spark, base, "sale"), f"{out}/rollup",
-                                 f"{out}/checkpoint", DEFAULT_EXTRACT,
-                                 file_filter="sale_details.parquet", files_per_batch=1)
+    # A table is one file, found by its name in the parent folder, or a folder of part files.
+    lines = table_path(base, "sale_details")
+    parts = is_folder(spark, lines)
+    query = start_monthly_rollup(spark, lines if parts else base, read_table(spark, base, "sale"),
+                                 f"{out}/rollup", f"{out}/checkpoint", DEFAULT_EXTRACT,
+                                 file_filter=None if parts else "sale_details.parquet")
     query.awaitTermination()
     return read_rollup(spark, f"{out}/rollup")
 

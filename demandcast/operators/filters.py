@@ -30,8 +30,9 @@ def filter_sales(lines: DataFrame, cfg: ExtractConfig = DEFAULT_EXTRACT) -> Data
     if cfg.status is not None:
         cond = cond & (F.col("IdStatus") == F.lit(cfg.status))
     if cfg.since is not None:
-        since = _dt.datetime.combine(_as_date(cfg.since), _dt.time())
-        cond = cond & (F.col("CreateDate") >= F.lit(since).cast("timestamp_ntz"))
+        # As text, since a Python datetime would pass through the host's time zone.
+        since = F.lit(f"{_as_date(cfg.since).isoformat()} 00:00:00").cast("timestamp_ntz")
+        cond = cond & (F.col("CreateDate") >= since)
     if cfg.min_price is not None:
         cond = cond & (F.col("UnitPrice") > F.lit(float(cfg.min_price)))
     return lines.where(cond)

@@ -45,7 +45,8 @@ def gbt_params(settings: dict | None) -> dict:
     ceil(log2(leaves)) is the closest MLlib tree, further capped by
     ``max_depth``. ``min_data_in_leaf`` (or ``min_child_samples``) is the
     minimum rows per node; ``n_estimators`` the trees; ``learning_rate`` the
-    step size.
+    share of the residual that each tree after the first adds. MLlib fits
+    trees to twice the residual, so its step size is half of that.
     """
     s = dict(DEFAULT_SETTINGS)
     s.update({k: float(v) for k, v in (settings or {}).items()})
@@ -62,7 +63,7 @@ def gbt_params(settings: dict | None) -> dict:
         depth = min(depth, int(s["max_depth"]))
     min_rows = s["min_child_samples"] if "min_child_samples" in s else s["min_data_in_leaf"]
     return {"maxDepth": int(depth), "minInstancesPerNode": int(min_rows),
-            "maxIter": int(s["n_estimators"]), "stepSize": float(s["learning_rate"]),
+            "maxIter": int(s["n_estimators"]), "stepSize": float(s["learning_rate"]) / 2,
             "maxBins": int(s.get("max_bins", 64))}
 
 

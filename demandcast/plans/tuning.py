@@ -83,7 +83,7 @@ def grid_search(train: DataFrame, grid, order, n_folds: int = 5, scoring: str =
     if n // (n_folds + 1) == 0:
         raise ValueError(f"{n} training rows are too few for {n_folds} folds")
     bounds = fold_bounds(n, n_folds)
-    parts = max(1, min(default_parallelism(spark), math.ceil(n / ROWS_PER_PARTITION)))
+    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
     data = (ranked.select("position", "features", "label").repartition(parts)
             .persist(StorageLevel.MEMORY_AND_DISK))
     pos = F.col("position")

@@ -57,6 +57,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_stamps(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and modification time of every file at or below ``path``, in order of path."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    stamps = []
+    while files.hasNext():
+        f = files.next()
+        stamps.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
+    return sorted(stamps)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, as tables of several part files are."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (metadata) through Hadoop's filesystem API."""
     jvm = spark.sparkContext._jvm
@@ -133,5 +152,5 @@ def apply_conf(spark: SparkSession, conf: dict[str, str]) -> None:
 __all__ = [
     "shared_dir", "run_dir", "fresh_dir", "cut_lineage", "path_exists",
     "write_text", "read_text", "default_parallelism", "scale_conf", "apply_conf",
-    "rename_path",
+    "rename_path", "file_stamps", "is_folder",
 ]
