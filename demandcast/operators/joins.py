@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast import schemas
+from demandcast.runtime import cut_lineage
+
+BROADCAST_CATEGORIES = 100_000
 
 
 def sales_lines(sale: DataFrame, details: DataFrame) -> DataFrame:
@@ -39,16 +42,20 @@ def apply_target_encoding(df: DataFrame, encodings: DataFrame, global_mean, colu
     ``global_mean`` a number, or a one-row table with ``global_mean``. Each
     lookup is a left join on the category text, so rows are never added or
     removed; a value absent from the map, or null, gets the global mean. The
-    planner broadcasts a map when its measured size is under the broadcast
-    threshold and shuffles otherwise, so a large product map is not forced
-    into memory.
+    maps are stored and counted first: one of up to ``BROADCAST_CATEGORIES``
+    rows is broadcast, so the table is not shuffled on a column with few
+    values; a larger product map is joined as the planner sees fit.
     """
+    encodings = cut_lineage(encodings)
+    sizes = {r["encoded_column"]: r["count"] for r in encodings.groupBy("encoded_column").count().collect()}
     if isinstance(global_mean, DataFrame):
         out = df.crossJoin(F.broadcast(global_mean.select(F.col("global_mean").alias("_g"))))
     else:
         out = df.withColumn("_g", F.lit(float(global_mean)))
     for c in columns:
         lookup = encoding_lookup(encodings, c)
+        if sizes.get(c, 0) <= BROADCAST_CATEGORIES:
+            lookup = F.broadcast(lookup)
         key = f"_{c}_key"
         out = (out.join(lookup, F.col(c).cast("string") == F.col(key), "left")
                .withColumn(f"{c}_te", F.coalesce(F.col(f"{c}_te"), F.col("_g")))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 
 def series_window(keys, order) -> Window:
-    return Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    """Rows of one series in order. Rows with a null key form no series and are spread over tasks."""
+    spread = F.when(_any_null(keys), F.xxhash64(*keys, *order))
+    return Window.partitionBy(*keys, spread).orderBy(*[F.col(c).asc_nulls_first() for c in order])
 
 
 def _any_null(keys) -> Column:

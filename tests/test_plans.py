@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast.jobs import export as E
 from demandcast.jobs import features as FJ
 from demandcast.jobs import horizon as H
 from demandcast.jobs import sales as S
 from demandcast.jobs import standin as SI
+from demandcast.operators.joins import apply_target_encoding
+from demandcast.operators.windows import series_features
 from demandcast.plans.features import build_features
 from demandcast.sources.tables import read_table
 
@@ -60,3 +63,21 @@ def test_no_unpartitioned_window_over_rows(spark, sf01, job):
     for line in p.splitlines():
         if re.search(r"\bWindow \[", line):
             assert not re.search(r"\], \[\], \[", line), line
+
+
+def test_hot_values_are_not_shuffled_together(spark):
+    rows = spark.createDataFrame([(150, None, i, float(i)) for i in range(64)],
+                                 "IdCompany long, name string, month int, Quantity_log double")
+    parts = series_features(rows, ["IdCompany", "name"], ["month"]).select(F.spark_partition_id()).distinct()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        assert parts.count() > 2
+        maps = spark.createDataFrame([("IdCompany", "150", 1.5)], "encoded_column string, category string, te double")
+        plan = apply_target_encoding(rows, maps, 0.0, ["IdCompany"])._jdf.queryExecution().toString()
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
