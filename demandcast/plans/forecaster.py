@@ -58,7 +58,7 @@ def encoded_features(features: DataFrame, cfg: ForecastConfig = DEFAULT_FORECAST
 
 
 def train_forecaster(features: DataFrame, cfg: ForecastConfig = DEFAULT_FORECAST,
-                     grid=PIPELINE_GRID, parallelism: int | None = None) -> TrainResult:
+                     grid=PIPELINE_GRID) -> TrainResult:
     """Split, encode, search, refit and evaluate.
 
     Encodings are fitted on training rows only; the search runs on training
@@ -72,7 +72,7 @@ def train_forecaster(features: DataFrame, cfg: ForecastConfig = DEFAULT_FORECAST
     grid = list(grid)
     search = None
     if len(grid) > 1:
-        search = grid_search(train, grid, order, cfg.n_folds, cfg.scoring, cfg.seed, parallelism)
+        search = grid_search(train, grid, order, cfg.n_folds, cfg.scoring)
         best = search.best
     else:
         best = grid[0] if grid else {}

@@ -47,7 +47,7 @@ class RunResult:
 
 def run_forecast(monthly: DataFrame, bundle_path: str, output_dir: str,
                  cfg: ForecastConfig = DEFAULT_FORECAST, grid=PIPELINE_GRID,
-                 retrain: bool = False, parallelism: int | None = None) -> RunResult:
+                 retrain: bool = False) -> RunResult:
     """Run the application over monthly rows.
 
     Loads the bundle at ``bundle_path`` if present (its stored metrics get the
@@ -71,7 +71,7 @@ def run_forecast(monthly: DataFrame, bundle_path: str, output_dir: str,
         verdict = model_health(m.withColumn("IdModel", F.lit(0).cast("long")))
         trained = False
     else:
-        result = train_forecaster(features, cfg, grid, parallelism)
+        result = train_forecaster(features, cfg, grid)
         bundle = result.bundle
         bundle.save(bundle_path)
         test = result.scored.where(F.col("side") == "test")
@@ -97,8 +97,7 @@ class NotebookResult:
 
 
 def run_notebook(lines: DataFrame, output_dir: str, grid=NOTEBOOK_GRID,
-                 cfg: ForecastConfig = NOTEBOOK_FORECAST,
-                 parallelism: int | None = None) -> NotebookResult:
+                 cfg: ForecastConfig = NOTEBOOK_FORECAST) -> NotebookResult:
     """The exploratory workflow over typed export lines.
 
     Id-only monthly series filtered on the monthly mean price, three
@@ -111,7 +110,7 @@ def run_notebook(lines: DataFrame, output_dir: str, grid=NOTEBOOK_GRID,
     penalties to run.
     """
     features = notebook_features(lines)
-    result = train_forecaster(features, cfg, grid, parallelism)
+    result = train_forecaster(features, cfg, grid)
     test = result.scored.where(F.col("side") == "test")
     comparison = comparison_report(test, label="label", prediction="prediction")
     write_report(comparison, f"{output_dir}/comparison_report")

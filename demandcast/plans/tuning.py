@@ -2,28 +2,23 @@
 
 Training rows get global positions in time order (see
 ``operators.positions``); fold i tests one block of positions and trains on
-every earlier position, never a later one. Each (candidate, fold) fit is an
-ordinary distributed MLlib job; several are submitted at once from a thread
-pool so that small fits share the cluster instead of queueing, and fewer
-when each fit's rows already span the cluster. Only scalar scores and the
-chosen settings come back to the driver.
+every earlier position, never a later one. The models of all candidates and
+folds grow together (see ``plans.joint_boosting``), so the number of passes
+over the data does not depend on how many there are.
 """
 
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import product
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from demandcast.functions import r2_from_sums
 from demandcast.operators.positions import fold_bounds, with_positions
-from demandcast.plans.model import fit_gbt, gbt_params
-from demandcast.runtime import default_parallelism
+from demandcast.plans.joint_boosting import fold_errors
+from demandcast.plans.model import gbt_params
 
 # Default search: leaves per tree crossed with minimum rows per leaf, leaves first.
 PIPELINE_GRID = tuple(
@@ -38,9 +33,6 @@ NOTEBOOK_GRID = tuple(
     for n, lr, d, leaves, l2, rows in product((500, 1000), (0.01, 0.05), (10, 15), (31, 64),
                                               (0.1, 0.5), (20, 50)))
 
-# Rows per partition for the fits; small fits run on few partitions.
-ROWS_PER_PARTITION = 200_000
-
 
 @dataclass
 class SearchResult:
@@ -50,21 +42,20 @@ class SearchResult:
     n_rows: int
 
 
-def _fold_score(scored: DataFrame, scoring: str) -> float | None:
+def _fold_score(errors, scoring: str) -> float | None:
+    """The score of a fold from its :func:`fold_errors`; R² is undefined below two rows."""
+    n, absolute, squared, total, squares = map(float, errors)
     if scoring == "mae":
-        expr = F.avg(F.abs(F.col("label") - F.col("prediction")))
-    elif scoring == "r2":
-        e = F.col("label") - F.col("prediction")
-        n = F.count(F.lit(1))
-        expr = r2_from_sums(n, F.sum(e * e), F.var_pop("label") * n)
-    else:
-        raise ValueError(f"unknown scoring {scoring!r}")
-    v = scored.agg(expr.alias("s")).first()["s"]
-    return None if v is None else float(v)
+        return absolute / n
+    spread = squares - total ** 2 / n
+    if n < 2:
+        return None
+    if spread <= 1e-12 * squares:  # all labels are equal
+        return 1.0 if squared == 0 else 0.0
+    return 1 - squared / spread
 
 
-def grid_search(train: DataFrame, grid, order, n_folds: int = 5, scoring: str = "mae",
-                seed: int = 42, parallelism: int | None = None) -> SearchResult:
+def grid_search(train: DataFrame, grid, order, n_folds: int = 5, scoring: str = "mae") -> SearchResult:
     """Score every candidate on every expanding time-ordered fold.
 
     ``train`` holds ``features`` and ``label`` plus the ``order`` columns.
@@ -75,39 +66,23 @@ def grid_search(train: DataFrame, grid, order, n_folds: int = 5, scoring: str =
     grid = [dict(s) for s in grid]
     if not grid:
         raise ValueError("empty grid")
-    for s in grid:
-        gbt_params(s)
+    if scoring not in ("mae", "r2"):
+        raise ValueError(f"unknown scoring {scoring!r}")
+    params = [gbt_params(s) for s in grid]
     spark = train.sparkSession
     ranked = with_positions(train.select(*order, "features", "label"), order)
     n = ranked.count()
     if n // (n_folds + 1) == 0:
         raise ValueError(f"{n} training rows are too few for {n_folds} folds")
-    bounds = fold_bounds(n, n_folds)
-    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
-    data = (ranked.select("position", "features", "label").repartition(parts)
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    pos = F.col("position")
-
-    def run(job):
-        ci, fi = job
-        start, end = bounds[fi]
-        model = fit_gbt(data.where(pos < start), grid[ci], seed)
-        return _fold_score(model.transform(data.where((pos >= start) & (pos < end))), scoring)
-
-    jobs = [(ci, fi) for ci in range(len(grid)) for fi in range(n_folds)]
-    # Each fit keeps its own binned copy of its rows, so only as many fits run
-    # at once as fill the task slots about twice: many when a fit needs one
-    # partition, about two when the rows span the whole cluster.
-    slots = default_parallelism(spark)
-    workers = parallelism or max(1, min(len(jobs), (2 * slots) // parts))
+    data = ranked.select("position", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    per = {}
     try:
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            results = list(pool.map(run, jobs))
+        for bins in sorted({p["maxBins"] for p in params}):
+            own = [ci for ci, p in enumerate(params) if p["maxBins"] == bins]
+            errors = fold_errors(data, fold_bounds(n, n_folds), [params[ci] for ci in own])
+            per |= {ci: [_fold_score(fold[i], scoring) for fold in errors] for i, ci in enumerate(own)}
     finally:
         data.unpersist()
-    per = {}
-    for (ci, fi), score in zip(jobs, results):
-        per.setdefault(ci, [None] * n_folds)[fi] = score
     means = {}
     for ci, scores in per.items():
         ok = [s for s in scores if s is not None and not math.isnan(s)]
