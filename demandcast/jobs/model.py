@@ -28,7 +28,6 @@ from demandcast.plans.forecaster import (
     train_forecaster,
 )
 from demandcast.plans.model import (
-    DEFAULT_SETTINGS,
     TRAIN_METRICS,
     ForecastBundle,
     bundle_exists,
@@ -189,14 +188,6 @@ def run_forecast_from_export_job(spark: SparkSession, base: str) -> DataFrame:
     return run_forecast(mon, path, out).purchase_list
 
 
-def quick_purchase_list_job(spark: SparkSession, base: str) -> DataFrame:
-    """The application over the sale tables with default model settings and no search."""
-    sale, details = read_table(spark, base, "sale"), read_table(spark, base, "sale_details")
-    mon = extract_monthly_sales(sale, details, DEFAULT_EXTRACT, ordered=False)
-    out = fresh_dir(spark, "quick_run")
-    return run_forecast(mon, f"{out}/bundle", out, grid=[DEFAULT_SETTINGS]).purchase_list
-
-
 def export_report_csv_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the stand-in purchase list as headed CSV and read it back by header."""
     from demandcast.jobs.standin import purchase_list_standin_job
