@@ -17,7 +17,7 @@ from demandcast.runtime import cut_lineage
 #: A unit with its line ends: a line, or lines up to the next blank one.
 UNITS = {"line": re.compile(r"[^\n]*\n|[^\n]+"),
          "paragraph": re.compile(r"(?:[^\n]*\S[^\n]*(?:\n|$))+(?:[^\S\n]*\n)*|(?:[^\S\n]*\n)+|[^\n]+")}
-MIN_WORDS = 5
+MIN_WORDS = 1  # every unit that is not blank
 
 
 def normalised(unit: str) -> str:
@@ -78,10 +78,11 @@ def drop_repeated_units(docs: DataFrame, unit: str = "line", min_words: int = MI
     """``docs`` without repeated units, and ``removed``: their spans in the original text.
 
     Units are the same if they agree after case folding and collapsing white
-    space. Units under ``min_words`` words always stay. A document may end up
-    empty; no row is dropped. Null texts and documents without an id stay as
-    they are. Rows that repeat an id are read as one document, so copies of a
-    row all keep the same text. A column called ``removed`` is replaced.
+    space. Blank units always stay, and so do those under ``min_words`` words
+    (split at white space). A document may end up empty; no row is dropped.
+    Null texts and documents without an id stay as they are. Rows that repeat
+    an id are read as one document, so copies of a row all keep the same
+    text. A column called ``removed`` is replaced.
     """
     docs = docs.drop("removed")
     return cut_spans(docs, repeated_units(docs, unit, min_words, id_col, text_col), id_col, text_col)

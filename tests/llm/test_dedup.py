@@ -23,13 +23,21 @@ def test_lines(spark):
     texts = ["One two three four five\nshort\nOther words that stand here alone", None, "",
              "short\n  one TWO three  four five \nlast words of this text now", "One two three four five",
              "same words in a line\nsame words in a line\n"]
-    got = results(drop_repeated_units(table(spark, texts)))
+    got = results(drop_repeated_units(table(spark, texts), min_words=5))
     assert got[0] == (texts[0], []) and got[1] == (None, []) and got[2] == ("", [])
     assert got[3] == ("short\nlast words of this text now", [(6, 34)])
     assert got[4] == ("", [(0, 23)]) and got[5] == ("same words in a line\n", [(21, 42)])
     assert drop_repeated_units(table(spark, texts).limit(0)).count() == 0
 
 
+def test_short_lines(spark):
+    texts = ["All rights reserved.\n\n}\n你好世界\nfirst", "all  rights reserved.\n\n}\n你好世界\nsecond\n}"]
+    got = results(drop_repeated_units(table(spark, [*texts, texts[0]])))
+    assert got[0] == (texts[0], [])
+    assert got[1] == ("\nsecond\n", [(0, 22), (23, 25), (25, 30), (37, 38)])
+    assert got[2][0] == "\n"
+
+
 def test_paragraphs(spark):
     texts = ["a b c d\ne f g h\n\nz z z z z", "x x x x x\n\nA b c d e f g h\n\nend"]
     got = results(drop_repeated_units(table(spark, texts), unit="paragraph"))
