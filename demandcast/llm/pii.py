@@ -36,7 +36,16 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+_IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9]{4})")
+#: Bank account numbers by length, in groups of four with or without spaces.
+_IBANS = {n: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}"
+                        + (rf" ?[A-Z0-9]{{{n % 4}}}\b" if n % 4 else r"\b")) for n in range(34, 14, -1)}
+_IBAN_LENGTHS = {country: n for n, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])")
 
@@ -95,6 +104,25 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """International bank account numbers, as long as their country makes them.
+
+    For a country whose length is not known, the longest one whose check
+    digits fit is taken.
+    """
+    done = 0
+    for start in _IBAN_START.finditer(text):
+        if start.start() < done:
+            continue
+        length = _IBAN_LENGTHS.get(start[0][:2])
+        for n in [length] if length else _IBANS:
+            account = _IBANS[n].match(text, start.start())
+            if account and mod97(account[0].replace(" ", "")):
+                done = account.end()
+                yield account.span()
+                break
+
+
 def _score(kind: str, text: str, start: int, end: int) -> float:
     before, after = text[max(0, start - CONTEXT_CHARS):start], text[end:end + CONTEXT_CHARS]
     return 0.4 + 0.4 * bool(_FOR[kind].search(f"{before} {after}")) - 0.4 * bool(_AGAINST.search(before))
@@ -108,8 +136,7 @@ def find_spans(text: str) -> list[Span]:
     found = base_spans(text)
     if not re.search("[0-9]{2}", text):
         return found
-    more = [Span("iban", m.start(), m.end(), 1.0) for m in _IBAN.finditer(text)
-            if 15 <= len(a := m[0].replace(" ", "")) <= 34 and mod97(a)]
+    more = [Span("iban", a, b, 1.0) for a, b in _accounts(text)]
     for kind, pattern in (("ssn", _SSN), ("local_phone", _LOCAL_PHONE)):
         more += [Span(kind, m.start(), m.end(), s) for m in pattern.finditer(text)
                  if (s := _score(kind, text, m.start(), m.end())) >= MIN_SCORE]

@@ -45,6 +45,21 @@ def test_context_and_checksums():
     assert mask("a b@c.de f", find_spans("a b@c.de f")) == "a <EMAIL> f"
 
 
+def test_accounts_end_where_their_country_says():
+    # Published example numbers; the last one is made up, with a code that no country has.
+    accounts = ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332",
+                "PL61 1090 1014 0000 0712 1981 2874", "SE4550000000058398257466", "DE89 3704 0044 0532 0130 00",
+                "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606", "XX00 1234 5678 9012"]
+    accounts[-1] = next(a for n in range(2, 99) if mod97((a := f"XX{n:02d} 1234 5678 9012").replace(" ", "")))
+    for account in accounts:
+        for after in ("", ".", " BIC GENODEF1", " 12", " PLEASE PAY", " EUR 2500 NOW"):
+            text = f"NO12 3456 {account}{after}"
+            assert [text[s.start:s.end] for s in find_spans(text) if s.kind == "iban"] == [account], text
+    text = " ".join(accounts)
+    assert [text[s.start:s.end] for s in find_spans(text) if s.kind == "iban"] == accounts
+    assert not find_spans("AT62 1904 3002 3457 3201 BIC")
+
+
 def test_personal_data_tables(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "mail x@y.org", None), (3, "mail x@y.org", None)],
                                  "doc_id long, text string, findings string")
