@@ -72,7 +72,10 @@ def _filed(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
 
 
 def _best_in_blocks(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
-    """``query, row, score``: each query's ``k`` best rows in every block (``cell, part``) they share."""
+    """``query, row, score``: each query's ``k`` best rows in every block (``cell, part``) they share.
+
+    Of rows with equal scores those with the smallest ids are kept.
+    """
     def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(left) and len(right):
@@ -80,13 +83,19 @@ def _best_in_blocks(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
             q, r = (np.array(v.to_list(), np.float64) for v in (left["vector"], right["vector"]))
             unit = (r / np.linalg.norm(r, axis=1, keepdims=True)).T
             top = min(k, len(ids))
+            # More than the rounding by which a product may differ from the exact score below.
+            slack = 8 * q.shape[1] * np.finfo(np.float64).eps * np.linalg.norm(q, axis=1)
             for lo in range(0, len(q), 256):
-                near = np.argpartition(-(q[lo:lo + 256] @ unit), top - 1, axis=1)[:, :top]
-                for name, own, others in zip(left["query"][lo:lo + 256], q[lo:lo + 256], near):
+                near = q[lo:lo + 256] @ unit
+                least = np.partition(near, len(ids) - top, axis=1)[:, len(ids) - top] - slack[lo:lo + 256]
+                for name, own, close in zip(left["query"][lo:lo + 256], q[lo:lo + 256], near >= least[:, None]):
+                    others = np.flatnonzero(close)
                     # Summed in one fixed order, so equal pairs have equal scores in every block.
                     dots = (r[others] * own).sum(axis=1)
                     scores = dots / (np.sqrt((r[others] ** 2).sum(axis=1)) * np.sqrt((own ** 2).sum()))
-                    found.append(pd.DataFrame({"query": name, "row": ids[others], "score": scores}))
+                    best_first = np.lexsort((ids[others], -scores))[:top]
+                    found.append(pd.DataFrame({"query": name, "row": ids[others[best_first]],
+                                               "score": scores[best_first]}))
         return pd.concat(found) if found else pd.DataFrame({"query": [], "row": [], "score": []})
 
     return (queries.groupBy("cell", "part").cogroup(rows.groupBy("cell", "part"))

@@ -42,3 +42,12 @@ def test_small_table_gives_all_candidates(spark):
     got, want = check(spark, [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [-1.0, 0.0]), (20, [0.5, 0.5])], 1.0)
     assert got == want
     assert nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), "true").count() == 0
+
+
+def test_ties_go_to_the_smallest_ids_whatever_the_order(spark):
+    rng = np.random.default_rng(1)
+    vector = rng.integers(1, 9, 16).astype(float)
+    rows = [(i, (vector * 2.0 ** (i - 30)).tolist()) for i in range(60)]  # all point the same way
+    for _ in range(2):
+        got, want = check(spark, [rows[i] for i in rng.permutation(60)], 1.0)
+        assert got == want
