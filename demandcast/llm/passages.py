@@ -1,10 +1,10 @@
 """Remove long passages that an earlier document already has, wherever they lie in the text.
 
-A sparse suffix array: of all suffixes of all documents only those survive
-that start at content-selected positions (the smallest hash of a few words
-within a sliding window). Suffixes with equal beginnings become neighbours by
-their leading words; only those with a neighbour go on, and their matches are
-extended left and right, word by word, to whole repeated passages.
+Of all suffixes of all documents only those are looked at that start at
+content-selected positions (the smallest hash of a few words within a sliding
+window). They are grouped by a hash of their leading words. Around those that
+several documents share, every passage of the least length is compared by its
+hash, and repeated passages that overlap are joined to whole stretches.
 """
 
 from __future__ import annotations
