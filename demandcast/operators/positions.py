@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.runtime import cut_lineage, default_parallelism
+from demandcast.runtime import cut_lineage
 
 
 def with_positions(df: DataFrame, order, num_partitions: int | None = None,
@@ -22,15 +22,14 @@ def with_positions(df: DataFrame, order, num_partitions: int | None = None,
 
     Rows tied on every order column get consecutive positions in an
     unspecified order. The ordered rows are checkpointed first, so the counts
-    and the numbering are taken from the same materialised partitions.
+    and the numbering are taken from the same materialised partitions. Without
+    ``num_partitions`` the session's shuffle settings size them by their data.
     """
-    spark = df.sparkSession
-    parts = num_partitions or default_parallelism(spark)
     # A unique last key lets the range partitioner split a large group of
     # rows that tie on every order column (such rows are interchangeable).
     sort_cols = [F.col(c).asc_nulls_first() for c in order] + [F.col("_tie").asc()]
     ranked = (df.withColumn("_tie", F.monotonically_increasing_id())
-              .repartitionByRange(parts, *sort_cols)
+              .repartitionByRange(*([num_partitions] if num_partitions else []), *sort_cols)
               .sortWithinPartitions(*sort_cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))

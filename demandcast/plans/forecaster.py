@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT_FORECAST, ForecastConfig
-from demandcast.operators.aggregates import ALL_ROWS, encodings_from_stats, target_stats
+from demandcast.functions import calendar_parts, purchase_units, to_real_units
+from demandcast.operators.aggregates import ALL_ROWS, SERIES_OF_ROWS, encodings_from_stats, target_stats
 from demandcast.operators.filters import side_label
 from demandcast.operators.joins import apply_target_encoding
 from demandcast.operators.metrics import regression_metrics, train_test_metrics
-from demandcast.plans.horizon import future_features
+from demandcast.operators.tails import next_row_features, push_value, tail_length
+from demandcast.plans.horizon import future_features, future_series
 from demandcast.plans.model import TRAIN_METRICS, ForecastBundle, design_matrix, fit_gbt
 from demandcast.plans.reports import forecast_units
 from demandcast.plans.tuning import PIPELINE_GRID, SearchResult, grid_search
@@ -113,3 +116,34 @@ def forecast_next_month(bundle: ForecastBundle, monthly: DataFrame,
                            cfg.features_cfg)
     scored = bundle.model.transform(design_matrix(rows, bundle.features, bundle.target))
     return forecast_units(scored)
+
+
+def forecast_months_ahead(bundle: ForecastBundle, monthly: DataFrame, months: int = 3,
+                          cfg: ForecastConfig = DEFAULT_FORECAST) -> DataFrame:
+    """Demand for each of the next ``months`` months for every series sold since the cutoff.
+
+    One month is forecast at a time. Its prediction then counts as the newest
+    value of its series, so the month after it sees it in its lags and means.
+    Only the latest values of each series are carried on, never its history,
+    and each month is stored before the next, so the plan does not grow.
+    ``Demand`` is in units, ``Predicted_Quantity`` in whole units to buy.
+    """
+    if months < 1:
+        raise ValueError("at least one month must be forecast")
+    bundle.require_encodings()
+    fcfg = cfg.features_cfg
+    state = cut_lineage(bundle.encode(future_series(monthly, cfg.recency_months, fcfg)))
+    forecasts = []
+    for ahead in range(months):
+        date = F.add_months("date", 1) if ahead else F.col("date")
+        month, year = calendar_parts(date)
+        rows = state.withColumns({"date": date, "Month": month, "Year": year})
+        rows = rows.select("*", *next_row_features(F.col("recent"), fcfg.lags, fcfg.windows))
+        scored = cut_lineage(bundle.model.transform(design_matrix(rows, bundle.features, bundle.target))
+                             .select(*state.columns, "prediction"))
+        forecasts.append(scored.select(
+            "date", *SERIES_OF_ROWS, to_real_units("prediction").alias("Demand"),
+            purchase_units(to_real_units("prediction")).alias("Predicted_Quantity")))
+        state = scored.withColumn(
+            "recent", push_value(F.col("recent"), F.col("prediction"), tail_length(fcfg))).drop("prediction")
+    return reduce(DataFrame.unionByName, forecasts)

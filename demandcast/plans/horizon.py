@@ -1,7 +1,7 @@
 """Next month's placeholder rows and their features.
 
-The horizon (last date, target month, cutoff) is one aggregated row; it is
-broadcast to every task, a size fixed at one row.
+The horizon (last date, target month, cutoff) is read first, as one row, and
+then used as constants, so the filter on recent months reaches the table scan.
 """
 
 from __future__ import annotations
@@ -13,15 +13,14 @@ from demandcast import schemas
 from demandcast.config import DEFAULT_FEATURES, FeatureConfig
 from demandcast.operators.aggregates import SERIES_OF_ROWS, forecast_horizon, latest_per_series
 from demandcast.operators.joins import apply_target_encoding
-from demandcast.operators.setops import append_future
-from demandcast.plans.features import build_features
+from demandcast.operators.tails import last_values, next_row_features, tail_length
+from demandcast.plans.features import base_columns
 
 
 def recent_sales(monthly: DataFrame, months_back: int = 4) -> DataFrame:
     """Monthly rows on or after the global cutoff (last date minus the months)."""
-    h = forecast_horizon(monthly, months_back).select("cutoff_date")
-    return (monthly.crossJoin(F.broadcast(h))
-            .where(F.col("CreateDate") >= F.col("cutoff_date")).drop("cutoff_date"))
+    cutoff = forecast_horizon(monthly, months_back).first()["cutoff_date"]
+    return monthly.where(F.col("CreateDate") >= F.lit(cutoff).cast("date"))
 
 
 def future_rows(monthly: DataFrame, months_back: int = 4) -> DataFrame:
@@ -29,27 +28,28 @@ def future_rows(monthly: DataFrame, months_back: int = 4) -> DataFrame:
 
     Quantity is 0; the price is the series' last known price, or 0.
     """
-    h = forecast_horizon(monthly, months_back)
-    recent = (monthly.crossJoin(F.broadcast(h.select("cutoff_date", "target_month")))
-              .where(F.col("CreateDate") >= F.col("cutoff_date")))
-    latest = latest_per_series(recent.drop("cutoff_date"))
-    target = h.select("target_month")
-    return (latest.crossJoin(F.broadcast(target))
-            .select(F.col("target_month").alias("CreateDate"), *SERIES_OF_ROWS,
-                    F.lit(0.0).alias("Quantity"),
-                    F.coalesce(F.col("UnitPrice"), F.lit(0.0)).alias("UnitPrice")))
+    horizon = forecast_horizon(monthly, months_back).first()
+    recent = monthly.where(F.col("CreateDate") >= F.lit(horizon["cutoff_date"]).cast("date"))
+    return latest_per_series(recent).select(
+        F.lit(horizon["target_month"]).cast("date").alias("CreateDate"), *SERIES_OF_ROWS,
+        F.lit(0.0).alias("Quantity"), F.coalesce("UnitPrice", F.lit(0.0)).alias("UnitPrice"))
+
+
+def future_series(monthly: DataFrame, months_back: int = 4, cfg: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
+    """The placeholder rows with ``recent``, the latest log quantities of their series, newest first.
+
+    ``recent`` is null for a series with a null key, which has no lags.
+    """
+    with_key = "IdProduct_Unique" in cfg.keys
+    history = base_columns(monthly.select(*schemas.MONTHLY_COLUMNS), with_key)
+    tails = last_values(history, cfg.keys, ("date", *cfg.tie_break), tail_length(cfg))
+    return base_columns(future_rows(monthly, months_back), with_key).join(tails, list(cfg.keys), "left")
 
 
 def future_features(monthly: DataFrame, encodings: DataFrame, global_mean: DataFrame,
                     encoded=("IdCompany", "IdProduct_Unique", "IdBranchCompany", "IdWarehouse"),
                     months_back: int = 4, cfg: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
-    """Features of the placeholder rows, computed over history plus placeholders.
-
-    Only rows of the target month are kept, then encoded with the given maps.
-    """
-    placeholders = future_rows(monthly, months_back)
-    combined = append_future(monthly.select(*schemas.MONTHLY_COLUMNS), placeholders)
-    feats = build_features(combined, inference=True, cfg=cfg)
-    target = forecast_horizon(monthly, months_back).select("target_month")
-    rows = (feats.join(F.broadcast(target), F.col("date") == F.col("target_month"), "left_semi"))
+    """Features of the placeholder rows as if they followed their series' history, encoded with the given maps."""
+    rows = future_series(monthly, months_back, cfg)
+    rows = rows.select("*", *next_row_features(F.col("recent"), cfg.lags, cfg.windows)).drop("recent")
     return apply_target_encoding(rows, encodings, global_mean, encoded)

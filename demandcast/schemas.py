@@ -60,6 +60,14 @@ VALIDATION_REPORT = _struct(
     ("date", DT), ("IdProduct", L), ("IdWarehouse", L),
     ("Actual_Quantity", D), ("Predicted_Quantity", D), ("Error", D),
 )
+FORECAST_REPLAY = _struct(
+    ("date", DT), ("IdCompany", L), ("IdProduct", L), ("NameProduct", S), ("IdBranchCompany", L),
+    ("IdWarehouse", L), ("Predicted_Quantity", L), ("Actual_Quantity", D), ("Error", D),
+)
+STOCK_LEVELS = _struct(
+    ("IdStockLevel", L), ("StockMonth", DT), ("IdWarehouse", L), ("IdProduct", L),
+    ("AvailableUnits", D), ("ClosingUnits", D),
+)
 COMPARISON_REPORT = _struct(
     ("Fecha", DT), ("Producto", L), ("Bodega", L), ("Real", D), ("Predicho", D),
     ("Diferencia", D), ("Error_Abs", D), ("Sugerencia_Compra", D),

@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 from duckdb.sqltypes import DOUBLE
 
-TABLES = ("sale", "sale_details", "sales_export", "monthly_sales", "model_runs")
+TABLES = ("sale", "sale_details", "sales_export", "monthly_sales", "model_runs", "stock_levels")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
