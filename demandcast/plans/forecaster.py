@@ -60,6 +60,18 @@ def encoded_features(features: DataFrame, cfg: ForecastConfig = DEFAULT_FORECAST
     return apply_target_encoding(f, enc, g, cfg.encoded), enc, g
 
 
+def _search(train: DataFrame, cfg: ForecastConfig, grid) -> SearchResult:
+    order = ("date",) + tuple(cfg.features_cfg.keys) + tuple(cfg.features_cfg.tie_break)
+    return grid_search(train, grid, order, cfg.n_folds, cfg.scoring)
+
+
+def search_settings(features: DataFrame, cfg: ForecastConfig = DEFAULT_FORECAST, grid=PIPELINE_GRID) -> SearchResult:
+    """The scores of every candidate setting on the training rows, without the final fit."""
+    encoded, _, _ = encoded_features(features, cfg)
+    train = encoded.where(F.col("side") == "train")
+    return _search(cut_lineage(design_matrix(train, cfg.features, cfg.target)), cfg, grid)
+
+
 def train_forecaster(features: DataFrame, cfg: ForecastConfig = DEFAULT_FORECAST,
                      grid=PIPELINE_GRID) -> TrainResult:
     """Split, encode, search, refit and evaluate.
@@ -69,13 +81,12 @@ def train_forecaster(features: DataFrame, cfg: ForecastConfig = DEFAULT_FORECAST
     metrics are in real units on both sides.
     """
     encoded, enc, g = encoded_features(features, cfg)
-    order = ("date",) + tuple(cfg.features_cfg.keys) + tuple(cfg.features_cfg.tie_break)
     dm = cut_lineage(design_matrix(encoded, cfg.features, cfg.target))
     train = dm.where(F.col("side") == "train")
     grid = list(grid)
     search = None
     if len(grid) > 1:
-        search = grid_search(train, grid, order, cfg.n_folds, cfg.scoring)
+        search = _search(train, cfg, grid)
         best = search.best
     else:
         best = grid[0] if grid else {}
@@ -107,15 +118,19 @@ def backtest(bundle: ForecastBundle, features: DataFrame,
     return regression_metrics(bundle.score(test), "label", "prediction")
 
 
+def score_next_month(bundle: ForecastBundle, monthly: DataFrame,
+                     cfg: ForecastConfig = DEFAULT_FORECAST) -> DataFrame:
+    """The log-scale ``prediction`` for next month for every series sold since the cutoff."""
+    bundle.require_encodings()
+    rows = future_features(monthly, bundle.encodings, bundle.global_mean, bundle.encoded,
+                           cfg.recency_months, cfg.features_cfg)
+    return bundle.model.transform(design_matrix(rows, bundle.features, bundle.target))
+
+
 def forecast_next_month(bundle: ForecastBundle, monthly: DataFrame,
                         cfg: ForecastConfig = DEFAULT_FORECAST) -> DataFrame:
     """Whole units for next month for every series sold since the cutoff."""
-    bundle.require_encodings()
-    rows = future_features(monthly, bundle.encodings, bundle.global_mean, bundle.encoded,
-                           cfg.recency_months,
-                           cfg.features_cfg)
-    scored = bundle.model.transform(design_matrix(rows, bundle.features, bundle.target))
-    return forecast_units(scored)
+    return forecast_units(score_next_month(bundle, monthly, cfg))
 
 
 def forecast_months_ahead(bundle: ForecastBundle, monthly: DataFrame, months: int = 3,

@@ -75,12 +75,17 @@ def _thresholds(sample: np.ndarray, bins: int) -> list[np.ndarray]:
     return cuts
 
 
+def sampling_step(n: int) -> int:
+    """One of how many of ``n`` rows is sampled: about ``BIN_SAMPLE_ROWS`` in all, every row of a small table."""
+    return max(1, n // BIN_SAMPLE_ROWS)
+
+
 def _blocks(data: DataFrame, bounds: list[tuple[int, int]], bins: int, models: int) -> RDD:
     """The rows of every fold, binned by what its training rows look like."""
     rows = data.select("position", "label", vector_to_array("features").alias("features"))
     n = bounds[-1][1]
-    share = F.lit(int(min(1.0, BIN_SAMPLE_ROWS / n) * (1 << 20)))
-    sample = rows.where(F.pmod(F.xxhash64("position"), F.lit(1 << 20)) < share).select("position", "features").collect()
+    sampled = F.pmod(F.xxhash64("position"), F.lit(sampling_step(n))) == 0
+    sample = rows.where(sampled).select("position", "features").collect()
     at = np.array([r["position"] for r in sample])
     values = np.array([r["features"] for r in sample], np.float64)
     cuts = [_thresholds(values[at < start], bins) for start, _ in bounds]

@@ -104,7 +104,8 @@ def run_notebook(lines: DataFrame, output_dir: str, grid=NOTEBOOK_GRID,
     expanding folds scored by log-scale R², refit, then the diagnostics:
     train and holdout metrics, feature importance, the ten products with the
     highest mean absolute holdout error, actual-versus-predicted pairs with
-    the actual range, and the per-row comparison written as headed CSV.
+    the actual range, and the per-row comparison. Each is also written as
+    headed CSV under ``output_dir``.
     The default grid crosses an L2 leaf penalty, which the tree learner
     cannot honour, so it is rejected before any fit; pass a grid without
     penalties to run.
@@ -112,10 +113,9 @@ def run_notebook(lines: DataFrame, output_dir: str, grid=NOTEBOOK_GRID,
     features = notebook_features(lines)
     result = train_forecaster(features, cfg, grid)
     test = result.scored.where(F.col("side") == "test")
-    comparison = comparison_report(test, label="label", prediction="prediction")
-    write_report(comparison, f"{output_dir}/comparison_report")
+    comparison = cut_lineage(comparison_report(test, label="label", prediction="prediction"))
     spark = lines.sparkSession
-    return NotebookResult(
+    out = NotebookResult(
         comparison=comparison,
         metrics=result.metrics,
         importance=feature_importance(result.bundle.model, cfg.features, spark),
@@ -124,3 +124,7 @@ def run_notebook(lines: DataFrame, output_dir: str, grid=NOTEBOOK_GRID,
         search=result.search,
         bundle=result.bundle,
     )
+    for name, report in (("comparison_report", comparison), ("metrics", out.metrics), ("importance", out.importance),
+                         ("top_errors", out.top_errors), ("actual_vs_predicted", out.actual_vs_predicted)):
+        write_report(report, f"{output_dir}/{name}")
+    return out

@@ -33,6 +33,12 @@ NOTEBOOK_GRID = tuple(
     for n, lr, d, leaves, l2, rows in product((500, 1000), (0.01, 0.05), (10, 15), (31, 64),
                                               (0.1, 0.5), (20, 50)))
 
+# The part of the exploratory search that the tree learner honours, at a size
+# one machine can run: learning rate, leaves, minimum rows per leaf.
+PENALTY_FREE_GRID = tuple(
+    {"n_estimators": 100.0, "learning_rate": lr, "num_leaves": float(leaves), "min_child_samples": float(rows)}
+    for lr, leaves, rows in product((0.05, 0.1), (31, 64), (20, 50)))
+
 
 @dataclass
 class SearchResult:

@@ -116,12 +116,6 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    return max(1, int(spark.sparkContext.defaultParallelism))
-
-
-
-
 def scale_conf(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes`` on ``cores`` task slots.
 
@@ -151,6 +145,6 @@ def apply_conf(spark: SparkSession, conf: dict[str, str]) -> None:
 
 __all__ = [
     "shared_dir", "run_dir", "fresh_dir", "cut_lineage", "path_exists",
-    "write_text", "read_text", "default_parallelism", "scale_conf", "apply_conf",
+    "write_text", "read_text", "scale_conf", "apply_conf",
     "rename_path", "file_stamps", "is_folder",
 ]

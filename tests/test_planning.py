@@ -2,6 +2,7 @@
 
 import math
 import random
+import unicodedata
 from datetime import date
 
 import pytest
@@ -11,9 +12,19 @@ from demandcast import schemas
 from demandcast.jobs.planning import STOCKOUT_ADJUSTED_DEMAND_SQL, stockout_adjusted_demand_job
 from demandcast.operators.aggregates import SERIES_OF_ROWS
 from demandcast.operators.tails import last_values, next_row_features
+from demandcast.plans.articles import product_articles
 from demandcast.plans.features import build_features
-from demandcast.plans.forecaster import forecast_months_ahead, forecast_next_month, train_forecaster
+from demandcast.plans.forecaster import (
+    NoTrainingRows,
+    forecast_months_ahead,
+    forecast_next_month,
+    train_forecaster,
+)
+from demandcast.plans.joint_boosting import BIN_SAMPLE_ROWS, sampling_step
+from demandcast.plans.launches import forecast_new_products
+from demandcast.plans.ranges import forecast_range, miss_ranges
 from demandcast.plans.replay import replay_accuracy, replay_forecasts
+from demandcast.plans.retraining import NoNewMonths, retrain_forecaster
 from demandcast.plans.stock import (
     order_net_of_stock,
     purchases_after_transfers,
@@ -184,3 +195,104 @@ def test_transfers_match_moving_stock_one_by_one(spark):
         short = sum(n for *_, n in places) - sum(s for _, s, _ in places)
         assert sum(q for (product, _), q in left.items() if product == p) == max(0, short)
     assert all(q > 0 and math.isfinite(q) for q in left.values())
+
+
+def test_miss_ranges_match_counting(spark):
+    rng = random.Random(3)
+    misses = {f"p{k}": [round(rng.gauss(0, 1), 1) for _ in range(n)] for k, n in enumerate((1, 9, 10, 11, 57))}
+    got = {r["IdProduct_Unique"]: (r["low"], r["high"], r["n_misses"]) for r in miss_ranges(spark.createDataFrame(
+        [(k, m) for k, own in misses.items() for m in own], "IdProduct_Unique string, miss double")).collect()}
+    misses[None] = [m for own in misses.values() for m in own]
+
+    def smallest(own, tenths):
+        return min(m for m in own if 10 * sum(x <= m for x in own) >= tenths * len(own))
+
+    assert got == {k: (smallest(own, 1), smallest(own, 9), len(own)) for k, own in misses.items()}
+
+
+def test_forecast_range_keeps_every_series_and_its_forecast(monthly, bundle):
+    ranges = forecast_range(bundle, monthly, build_features(monthly))
+    got = _by_series(ranges, "Predicted_Quantity", "Low_Quantity", "High_Quantity", "n_misses")
+    assert {k: v[:1] for k, v in got.items()} == _by_series(forecast_next_month(bundle, monthly), "Predicted_Quantity")
+    assert all(low <= high and n >= 20 for _, low, high, n in got.values())
+    blind = forecast_range(bundle, monthly, build_features(monthly).where("date < '2025-01-01'"))
+    assert {v for v in _by_series(blind, "Low_Quantity", "High_Quantity", "n_misses").values()} == {(None, None, 0)}
+
+
+def test_retraining_keeps_the_better_model(monthly, bundle):
+    grid = [{"n_estimators": 8, "num_leaves": 8}]
+    table, chosen = retrain_forecaster(bundle, monthly, grid=grid)
+    rows = {r["model"]: r for r in table.collect()}
+    assert rows["new"]["split_date"] == date(2025, 8, 1) and rows["saved"]["split_date"] == date(2025, 1, 1)
+    assert rows["saved"]["n_rows"] == rows["new"]["n_rows"] == build_features(monthly).where("date >= '2025-08-01'").count()
+    assert rows["new"]["chosen"] == (rows["new"]["R2"] > rows["saved"]["R2"]) != rows["saved"]["chosen"]
+    assert (chosen is bundle) == rows["saved"]["chosen"] and chosen.encodings is not None
+    with pytest.raises(NoNewMonths):
+        retrain_forecaster(bundle, monthly.where("CreateDate < '2025-06-15'"), grid=grid)
+
+
+def _lines(spark, rows):
+    """(day, product, warehouse, quantity) as sale lines, made up for the test."""
+    return spark.createDataFrame([(*r, 3.0) for r in rows],
+                                 "CreateDate string, IdProduct long, IdWarehouse long, Quantity double, UnitPrice double")
+
+
+def test_new_products_are_forecast_from_how_others_started(spark):
+    started = [(f"2024-{m:02d}-10", p, 311, float(p % 5 + 1)) for p in range(60) for m in range(1, 13)]
+    new = [("2025-03-05", 900, 311, 4.0), ("2025-02-05", 900, None, None), ("2024-10-05", 901, 311, 2.0),
+           ("2025-01-05", 902, 312, 50.0), ("2025-03-09", 1, 311, 2.0)]
+    forecast, accuracy = forecast_new_products(_lines(spark, started + new))
+    got = {(r["IdProduct"], r["IdWarehouse"]): (r["date"], r["months_sold"], r["Sold_Quantity"]) for r in forecast.collect()}
+    day = date(2025, 4, 1)
+    assert got == {(900, 311): (day, 1, 4.0), (900, None): (day, 1, 0.0), (902, 312): (day, 1, 50.0)}
+    assert all(r["Predicted_Quantity"] >= 0 for r in forecast.collect())
+    assert accuracy.first()["n_rows"] == 2
+    with pytest.raises(NoTrainingRows):
+        forecast_new_products(_lines(spark, new[:1]))
+
+
+def _articles_one_by_one(names):
+    """Article of each name: join forms while any has all its words in another."""
+    forms = {n: " ".join(unicodedata.normalize("NFC", n.lower()).split()) for n in names}
+    groups = [{f} for f in set(forms.values()) if f]
+    merged = True
+    while merged:
+        merged = False
+        for a in groups:
+            for b in groups:
+                if a is not b and any(set(x.split()) <= set(y.split()) or set(y.split()) <= set(x.split())
+                                      for x in a for y in b):
+                    a |= b
+                    groups.remove(b)
+                    merged = True
+                    break
+            if merged:
+                break
+    return forms, groups
+
+
+def test_articles_match_comparing_all_names(spark):
+    rng = random.Random(11)
+    words = ["caja", "roja", "Ñandú", "ñandú", "50m", "azul", "x2"]
+    lines = [(f"2025-01-{rng.randint(1, 28):02d}", p, rng.choice(["", " ", "\t"]) + rng.choice([" ", "  "]).join(
+        rng.choices(words, k=rng.randint(1, 3)))) for p in range(25) for _ in range(6)]
+    lines += [("2025-01-01", 1, None), ("2025-01-01", 99, " \t ")]
+    table, spelled = product_articles(spark.createDataFrame(lines, "CreateDate string, IdProduct long, NameProduct string"))
+    got = {(r["IdProduct"], r["Article_Name"]): tuple(r)[2:] for r in table.collect()}
+    want, stored = {}, set()
+    for p in range(25):
+        own = [(d, n) for d, q, n in lines if q == p and n]
+        forms, groups = _articles_one_by_one({n for _, n in own})
+        for group in groups:
+            count = {f: sum(forms[n] == f for _, n in own) for f in group}
+            name = min(group, key=lambda f: (-count[f], f))
+            days = [date.fromisoformat(d) for d, n in own if forms[n] in group]
+            want[p, name] = len(group), min(days), max(days), len(groups) > 1
+            stored |= {(p, n, name) for _, n in own if forms[n] in group}
+    assert got == want
+    assert set(map(tuple, spelled.collect())) == stored
+
+
+def test_bin_sample_never_rounds_to_nothing():
+    assert sampling_step(500) == 1
+    assert 10 ** 12 / sampling_step(10 ** 12) == pytest.approx(BIN_SAMPLE_ROWS)
