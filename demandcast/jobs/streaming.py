@@ -23,8 +23,9 @@ GROUP BY 1, IdCompany, IdWarehouse, IdBranchCompany, IdProduct
 # After every batch is merged, the store equals the whole extraction.
 INCREMENTAL_MONTHLY_REFRESH_SQL = EXTRACT_MONTHLY_SALES_SQL
 
-# Lines per batch of the refresh job: one increment of the sales feed.
-REFRESH_BATCH_ROWS = 100_000
+# The refresh job takes a large table in about this many batches, a small one in batches of so many lines.
+REFRESH_BATCHES = 20
+LEAST_BATCH_ROWS = 100_000
 
 
 def stream_monthly_rollup_job(spark: SparkSession, base: str) -> DataFrame:
@@ -43,6 +44,7 @@ def stream_monthly_rollup_job(spark: SparkSession, base: str) -> DataFrame:
 def incremental_monthly_refresh_job(spark: SparkSession, base: str) -> DataFrame:
     """Merge the sale lines batch by batch into a stored monthly table; return it."""
     store = fresh_dir(spark, "monthly_store")
-    refresh_monthly_sales(read_table(spark, base, "sale"), read_table(spark, base, "sale_details"),
-                          store, REFRESH_BATCH_ROWS, DEFAULT_EXTRACT)
+    details = read_table(spark, base, "sale_details")
+    batch_rows = max(LEAST_BATCH_ROWS, details.count() // REFRESH_BATCHES)
+    refresh_monthly_sales(read_table(spark, base, "sale"), details, store, batch_rows, DEFAULT_EXTRACT)
     return read_monthly_store(spark, store, DEFAULT_EXTRACT)

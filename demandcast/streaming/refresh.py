@@ -9,9 +9,8 @@ Numbering uses each scan partition's row count for offsets, so the lines
 are never sorted or shuffled to be batched.
 
 Each batch is made idempotent in two steps. First the merged rows of the
-touched months are written to a staging folder for that batch; then they
-replace those month partitions in the store, and the batch number is
-recorded as done. After a stop, a batch whose staging is complete is only
+touched months are written to the staging folder; then they replace those
+month partitions in the store, and the batch number is recorded as done. After a stop, a batch whose staging is complete is only
 republished (replacing the same partitions again gives the same store);
 one whose staging is incomplete is recomputed from the untouched store. So
 no batch is counted twice, and the run resumes after the last batch done.
@@ -33,6 +32,7 @@ from demandcast.operators.filters import filter_sales
 from demandcast.operators.joins import sales_lines
 from demandcast.operators.positions import with_scan_positions
 from demandcast.runtime import path_exists, read_text, write_text
+from demandcast.streaming.staging import publish_months
 
 PARTIAL_KEYS = ("CreateDate", "IdCompany", "IdWarehouse", "IdBranchCompany", "IdProduct", "_name_key")
 # Stored partial sums; CreateDate is the partition column of the store.
@@ -94,38 +94,35 @@ def refresh_monthly_sales(sale: DataFrame, details: DataFrame, store: str, batch
     for b in range(last + 1, total):
         if max_batches is not None and ran >= max_batches:
             break
-        publish_batch(spark, sale, lines, store, b, batch_rows, cfg)
+        publish_batch(spark, sale, lines, store, b, cfg)
         ran += 1
     return _done(spark, store)
 
 
-def stage_batch(spark: SparkSession, sale: DataFrame, lines: DataFrame, store: str, b: int,
-                batch_rows: int, cfg: ExtractConfig) -> str:
-    """Write the merged rows of the months batch ``b`` touches to its staging folder."""
-    staging = f"{store}/_staging/batch={b}"
+def merged_months(spark: SparkSession, sale: DataFrame, lines: DataFrame, store: str, b: int,
+                  cfg: ExtractConfig) -> DataFrame:
+    """The whole new content of the months that batch ``b`` touches.
+
+    Sale ids rise with entry order, so the batch's range of ids prunes the
+    scan of the headers to those sold at about the same time.
+    """
     batch_lines = lines.where(F.col("batch") == b).drop("position", "batch")
-    partial = monthly_partials(filter_sales(sales_lines(sale, batch_lines), cfg), cfg.name_grouping)
+    first, last = batch_lines.agg(F.min("IdSale"), F.max("IdSale")).first()
+    headers = sale.where(F.col("IdSale").between(F.lit(first), F.lit(last)))
+    partial = monthly_partials(filter_sales(sales_lines(headers, batch_lines), cfg), cfg.name_grouping)
     partial = partial.select(*PARTIAL_KEYS, "NameProduct", "q_sum", "q_n", "p_sum", "p_n")
-    if path_exists(spark, f"{store}/data"):
-        months = partial.select("CreateDate").distinct()
-        current = (_read_store(spark, store)
-                   .join(F.broadcast(months), "CreateDate", "left_semi")
-                   .select(*PARTIAL_KEYS, "NameProduct", "q_sum", "q_n", "p_sum", "p_n"))
-        merged = _merge(current, partial)
-    else:
-        merged = partial
-    merged.write.mode("overwrite").parquet(staging)
-    return staging
+    if not path_exists(spark, f"{store}/data"):
+        return partial
+    months = partial.select("CreateDate").distinct()
+    current = (_read_store(spark, store).join(F.broadcast(months), "CreateDate", "left_semi")
+               .select(*PARTIAL_KEYS, "NameProduct", "q_sum", "q_n", "p_sum", "p_n"))
+    return _merge(current, partial)
 
 
 def publish_batch(spark: SparkSession, sale: DataFrame, lines: DataFrame, store: str, b: int,
-                  batch_rows: int, cfg: ExtractConfig) -> None:
-    staging = f"{store}/_staging/batch={b}"
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
-        stage_batch(spark, sale, lines, store, b, batch_rows, cfg)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("CreateDate").parquet(f"{store}/data"))
+                  cfg: ExtractConfig) -> None:
+    """Merge batch ``b`` into the store and record it as done."""
+    publish_months(spark, store, f"{store}/data", b, lambda: merged_months(spark, sale, lines, store, b, cfg))
     write_text(spark, f"{store}/_progress/last_done", str(b))
 
 

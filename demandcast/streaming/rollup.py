@@ -11,9 +11,8 @@ under the checkpoint folder, so a restart resumes from saved progress.
 The query runs in update mode: each micro-batch emits only the groups whose
 totals changed, with their full new totals. They are merged into an output
 table partitioned by month: the touched months' other rows are kept, the
-changed groups replaced. The merged months are first written to a staging
-folder of the micro-batch and then swapped into the table, and the batch is
-recorded; a replayed micro-batch finds its complete staging and swaps the
+changed groups replaced. The merged months are first written to the staging
+folder and then swapped into the table, and the batch is recorded; a replayed micro-batch finds its complete staging and swaps the
 same rows in again, so the table never double counts.
 """
 
@@ -32,6 +31,7 @@ from demandcast.functions import month_start
 from demandcast.operators.filters import filter_sales
 from demandcast.operators.joins import sales_lines
 from demandcast.runtime import path_exists, write_text
+from demandcast.streaming.staging import publish_months
 
 ROLLUP_KEYS = ("CreateDate", "IdCompany", "IdWarehouse", "IdBranchCompany", "IdProduct")
 ROLLUP_SCHEMA = T.StructType([
@@ -61,18 +61,15 @@ def read_rollup(spark: SparkSession, output: str) -> DataFrame:
 
 def merge_updates(spark: SparkSession, output: str, updates: DataFrame, batch_id: int) -> None:
     """Merge one micro-batch of changed groups into the month-partitioned table."""
-    staging = f"{output}/_staging/batch={batch_id}"
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
+    def merged() -> DataFrame:
         changed = updates.select(*ROLLUP_COLUMNS)
         months = changed.select("CreateDate").distinct()
         current = read_rollup(spark, output).join(F.broadcast(months), "CreateDate", "left_semi")
         same_key = reduce(lambda a, b: a & b,
                           [current[k].eqNullSafe(changed[k]) for k in ROLLUP_KEYS])
-        kept = current.join(changed, same_key, "left_anti")
-        kept.unionByName(changed).write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(ROLLUP_SCHEMA).parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("CreateDate").parquet(f"{output}/table"))
+        return current.join(changed, same_key, "left_anti").unionByName(changed)
+
+    publish_months(spark, output, f"{output}/table", batch_id, merged)
     write_text(spark, f"{output}/_progress/last_batch", str(batch_id))
 
 

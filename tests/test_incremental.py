@@ -9,12 +9,13 @@ from demandcast.config import DEFAULT_EXTRACT
 from demandcast.jobs import streaming as J
 from demandcast.sources.tables import read_table
 from demandcast.streaming.refresh import (
+    merged_months,
     numbered_lines,
     read_monthly_store,
     refresh_monthly_sales,
-    stage_batch,
 )
 from demandcast.streaming.rollup import read_rollup, start_monthly_rollup
+from demandcast.streaming.staging import stage_months
 from tests.oracle import assert_same
 
 
@@ -75,12 +76,14 @@ def test_refresh_resumes_without_double_counting(spark, sf01):
     assert refresh_monthly_sales(sale, details, store, rows, max_batches=2) == 1
     # A stop inside batch 2: its staging is written, the store is not yet replaced.
     lines = numbered_lines(details, f"{store}/_work", rows)
-    stage_batch(spark, sale, lines, store, 2, rows, DEFAULT_EXTRACT)
+    stage_months(store, 2, merged_months(spark, sale, lines, store, 2, DEFAULT_EXTRACT))
     last = refresh_monthly_sales(sale, details, store, rows)
     assert last == (details.count() - 1) // rows
     # Running again after completion changes nothing.
     refresh_monthly_sales(sale, details, store, rows)
     assert_same(read_monthly_store(spark, store), sf01, J.INCREMENTAL_MONTHLY_REFRESH_SQL)
+    # Only the last batch is still staged.
+    assert {r[0] for r in spark.read.parquet(f"{store}/_staging").select("_batch").distinct().collect()} == {last}
 
 
 def test_refresh_when_early_batches_are_all_filtered_out(spark, sf01):
