@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.llm.bytepairs import encode_bytes
+from demandcast.llm.lexical import ranked_search
 from demandcast.llm.lines import drop_repeated_units
 from demandcast.llm.neighbours import nearest
 from demandcast.llm.packing import pack_pieces, packing_groups, token_pieces
@@ -100,3 +102,16 @@ def drop_repeated_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages of 50 or more words that an earlier one has, and where they were."""
     return drop_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def ranked_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by their words."""
+    return ranked_search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def encode_bytes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-level token counts of every document, with digests of its ids and of the text they decode to."""
+    encoded = encode_bytes(_table(spark, tables_dir, "documents"), with_decoded=True)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
