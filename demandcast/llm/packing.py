@@ -30,6 +30,11 @@ END_ID = 2
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 _WIDE_GAP = re.compile(r"\s\s")
 _CACHED_WORDS = 1_000_000
+# The vocabulary writes every byte as one printable character: itself if it is one, else from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_SIGNS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_LAST_LETTER = "\u052f"  # Latin, Greek and Cyrillic, whose letters no later Unicode version changes
+_STOPS = frozenset(".,;:!?")
 _encoders: dict[int, "WordEncoder"] = {}
 
 
@@ -48,13 +53,18 @@ class WordEncoder:
     def _learn(self, words: set[str]) -> None:
         if len(self.known) + len(words) > _CACHED_WORDS:
             self.known.clear()
-        tokenize = self.tokenizer.model.tokenize
         for word in [w for w in words if w not in self.known]:
-            if word.isascii() and word.isalpha():  # one merge unit as it stands; the model writes a space as Ġ
-                self.known[word] = array("I", [t.id for t in tokenize(f"Ġ{word}")]).tobytes()
+            letters, stop = (word[:-1], word[-1]) if word[-1:] in _STOPS else (word, "")
+            if letters.isalpha() and max(letters) <= _LAST_LETTER:
+                self.known[word] = self._merged(f" {letters}") + (self._merged(stop) if stop else b"")
             else:
                 self.known[word] = self._ids(f" {word}")
 
+    def _merged(self, unit: str) -> bytes:
+        """Ids of what the tokenizer merges as one unit, straight from its model."""
+        signs = unit.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(signs)]).tobytes()
+
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         first, *words = _WORD_START.split(text) if _WIDE_GAP.search(text) else text.split(" ")

@@ -22,6 +22,10 @@ def test_words_give_the_tokenizer_ids(tokenizer):
     rng = np.random.default_rng(3)
     texts = ["", " ", "a  b", "a \n \n b", "x<|endoftext|> y", "it's  1,234\t\t9 é漢😀   z", "a" * 3000]
     texts += ["".join(rng.choice(list("ab 1.\n\t'sé   "), 40)) for _ in range(2000)]
+    # Words of several scripts, some with a stop, which take the direct route.
+    letters = list("abzéßñÿŁžΩжЯհ字ـ́")
+    texts += [" ".join("".join(rng.choice(letters, rng.integers(1, 9))) + rng.choice(["", ".", ",", "!?", "'"])
+                       for _ in range(6)) for _ in range(3000)]
     for text in texts:
         want = tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, repr(text)
