@@ -1,4 +1,9 @@
-"""Remove lines or paragraphs that an earlier document, or the same one, already has."""
+"""Remove lines or paragraphs that an earlier document, or the same one, already has.
+
+A short line that occurs elsewhere too, such as a greeting or a closing
+bracket, says little. Several in a row say that text was copied. So repeats are
+judged by runs of repeated units, not one by one.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +12,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from demandcast.llm.skew import join_counted
 from demandcast.llm.spans import SPANS, cut_spans
 from demandcast.runtime import cut_lineage
 
 #: A unit with its line ends: a line, or lines up to the next blank one.
 UNITS = {"line": re.compile(r"[^\n]*\n|[^\n]+"),
          "paragraph": re.compile(r"(?:[^\n]*\S[^\n]*(?:\n|$))+(?:[^\S\n]*\n)*|(?:[^\S\n]*\n)+|[^\n]+")}
-MIN_WORDS = 1  # every unit that is not blank
+RUN_CHARS = 120  # least length of a run of repeated units, about twenty words
 
 
 def normalised(unit: str) -> str:
@@ -25,64 +31,73 @@ def normalised(unit: str) -> str:
     return " ".join(unit.casefold().split())
 
 
-def unit_digests(docs: DataFrame, unit: str = "line", min_words: int = MIN_WORDS,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, start, end, high, low``: position and 128-bit digest of every unit of ``min_words`` or more."""
+def unit_digests(docs: DataFrame, unit: str = "line", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, number, start, end, size, high, low`` of every unit that is not blank.
+
+    ``number`` counts a document's units, ``size`` is the length once
+    normalised, and ``high, low`` are the halves of a 128-bit digest.
+    """
     from xxhash import xxh3_128_digest
 
-    schema = StructType([StructField("doc_id", docs.schema[id_col].dataType), StructField("start", IntegerType()),
-                         StructField("end", IntegerType()), StructField("high", LongType()),
-                         StructField("low", LongType())])
+    schema = StructType([StructField("doc_id", docs.schema[id_col].dataType),
+                         *(StructField(c, IntegerType()) for c in ("number", "start", "end", "size")),
+                         StructField("high", LongType()), StructField("low", LongType())])
     pattern = UNITS[unit]
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, start, end, digests = [], [], [], []
+            row, places, digests = [], [], []
             for i, text in enumerate(batch.column(1)):
+                number = 0
                 for m in pattern.finditer(text.as_py() or ""):
                     content = normalised(m[0])
-                    if content.count(" ") >= min_words - 1 and content:
+                    if content:
                         row.append(i)
-                        start.append(m.start())
-                        end.append(m.end())
+                        places.append((number, m.start(), m.end(), len(content)))
                         digests.append(xxh3_128_digest(content.encode()))
+                        number += 1
+            places = np.array(places, np.int32).reshape(-1, 4)
             halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row, pa.int64())), pa.array(start, pa.int32()),
-                 pa.array(end, pa.int32()), pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())],
-                names=schema.names)
+                [batch.column(0).take(pa.array(row, pa.int64())), *map(pa.array, places.T.copy()),
+                 *map(pa.array, halves.T.copy())], names=schema.names)
 
     return docs.select(id_col, text_col).mapInArrow(digest, schema)
 
 
-def repeated_units(docs: DataFrame, unit: str = "line", min_words: int = MIN_WORDS,
+def repeated_units(docs: DataFrame, unit: str = "line", run_chars: int = RUN_CHARS,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, removed``: for each document with repeats, the spans of all units seen earlier.
+    """``doc_id, removed``: for each document with repeats, the spans of all long enough runs seen earlier.
 
-    The earliest occurrence, by document id and then position, is the one
-    that stays. Occurrences are counted per digest before the shuffle, and
-    only digests that occur twice are joined back, so a line that a third of
-    all documents share makes no large group.
+    The earliest occurrence of a unit, by document id and then position, is
+    the one that stays. Occurrences are counted per digest before the shuffle;
+    a line that a large part of all documents share is joined without one.
     """
-    units = cut_lineage(unit_digests(docs, unit, min_words, id_col, text_col).where("doc_id IS NOT NULL"))
+    units = cut_lineage(unit_digests(docs, unit, id_col, text_col).where("doc_id IS NOT NULL"))
     place = F.struct("doc_id", "start")
     repeated = (units.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").drop("n"))
-    return cut_lineage(
-        units.join(repeated, ["high", "low"]).where(place > F.col("first"))
-        .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).cast(SPANS).alias("removed")))
-
-
-def drop_repeated_units(docs: DataFrame, unit: str = "line", min_words: int = MIN_WORDS,
+                .where("n > 1"))
+    again = join_counted(units, cut_lineage(repeated), ["high", "low"], units.count()).where(place > F.col("first"))
+    # Units that follow each other have the same difference between their number and their place among the repeats.
+    run = F.col("number") - F.row_number().over(Window.partitionBy("doc_id").orderBy("number"))
+    runs = (again.select("doc_id", "start", "end", "size", run.alias("run")).groupBy("doc_id", "run")
+            .agg(F.sum("size").alias("size"), F.collect_set(F.struct("start", "end")).alias("spans"))
+            .where(F.col("size") >= run_chars))
+    return cut_lineage(runs.groupBy("doc_id").agg(
+        F.sort_array(F.flatten(F.collect_list("spans"))).cast(SPANS).alias("removed")))
+
+
+def drop_repeated_units(docs: DataFrame, unit: str = "line", run_chars: int = RUN_CHARS,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without repeated units, and ``removed``: their spans in the original text.
 
     Units are the same if they agree after case folding and collapsing white
-    space. Blank units always stay, and so do those under ``min_words`` words
-    (split at white space). A document may end up empty; no row is dropped.
-    Null texts and documents without an id stay as they are. Rows that repeat
-    an id are read as one document, so copies of a row all keep the same
-    text. A column called ``removed`` is replaced.
+    space. Repeated units go if those in a row, blank ones aside, have
+    ``run_chars`` characters or more in all; 1 removes every repeat. Blank
+    units always stay. A document may end up empty; no row is dropped. Null
+    texts and documents without an id stay as they are. Rows that repeat an id
+    are read as one document, so copies of a row all keep the same text. A
+    column called ``removed`` is replaced.
     """
     docs = docs.drop("removed")
-    return cut_spans(docs, repeated_units(docs, unit, min_words, id_col, text_col), id_col, text_col)
+    return cut_spans(docs, repeated_units(docs, unit, run_chars, id_col, text_col), id_col, text_col)

@@ -49,9 +49,10 @@ def split_by_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> tup
     word, mask = at("doc_id")
     bits = ids.select(word.alias("_word"), mask.alias("_mask")).groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
     word, mask = at(id_col)
-    marked = docs.withColumn("_word", word).join(F.broadcast(bits), "_word", "left")
-    maybe = F.coalesce(F.col("_bits").bitwiseAND(mask) != 0, F.lit(False))
-    return marked.where(maybe).select(*docs.columns), marked.where(~maybe).select(*docs.columns)
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), word.alias("word"), mask.alias("mask"))
+    marked = packed.join(F.broadcast(bits), F.col("word") == F.col("_word"), "left")
+    maybe = F.coalesce(F.col("_bits").bitwiseAND(F.col("mask")) != 0, F.lit(False))
+    return marked.where(maybe).select("doc.*"), marked.where(~maybe).select("doc.*")
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -65,18 +66,24 @@ def cut_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_co
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, spans in zip(batch.column(at), batch.column("_removed")):
+            for text, spans in zip(batch.column(at), batch.column(-1)):
                 text, spans = text.as_py(), spans.as_py()
                 texts.append(without(text, [(s["start"], s["end"]) for s in spans]) if text and spans else text)
             columns = [*batch.columns[:at], pa.array(texts, pa.string()), *batch.columns[at + 1:]]
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
     at = docs.columns.index(text_col)
-    found = spans.select(F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))
+    own, removed = (_unused(docs.columns, name) for name in ("own_id", "removed_spans"))
+    found = spans.select(F.col("doc_id").alias(own), F.col("removed").alias(removed))
     maybe, untouched = split_by_ids(docs, spans, id_col)
-    joined = maybe.join(found, F.col(id_col) == F.col("_id"), "left").drop("_id")
-    done = joined.mapInArrow(cut, joined.schema).unionByName(
-        untouched.withColumn("_removed", F.lit(None).cast(SPANS)))
+    joined = maybe.join(found, F.col(id_col) == F.col(own), "left").drop(own)
+    done = joined.mapInArrow(cut, joined.schema).unionByName(untouched.withColumn(removed, F.lit(None).cast(SPANS)))
     if removed_col is None:
-        return done.drop("_removed")
-    return done.withColumn(removed_col, F.coalesce("_removed", F.array().cast(SPANS))).drop("_removed")
+        return done.drop(removed)
+    return done.withColumn(removed_col, F.coalesce(removed, F.array().cast(SPANS))).drop(removed)
+
+
+def _unused(columns: list[str], name: str) -> str:
+    """``name``, or the first variant of it that no column has."""
+    taken = {c.lower() for c in columns}
+    return next(n for n in (name, *(f"{name}_{i}" for i in range(len(taken) + 1))) if n not in taken)

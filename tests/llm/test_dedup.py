@@ -23,24 +23,66 @@ def test_lines(spark):
     texts = ["One two three four five\nshort\nOther words that stand here alone", None, "",
              "short\n  one TWO three  four five \nlast words of this text now", "One two three four five",
              "same words in a line\nsame words in a line\n"]
-    got = results(drop_repeated_units(table(spark, texts), min_words=5))
+    got = results(drop_repeated_units(table(spark, texts), run_chars=20))
     assert got[0] == (texts[0], []) and got[1] == (None, []) and got[2] == ("", [])
-    assert got[3] == ("short\nlast words of this text now", [(6, 34)])
+    assert got[3] == ("last words of this text now", [(0, 6), (6, 34)])
     assert got[4] == ("", [(0, 23)]) and got[5] == ("same words in a line\n", [(21, 42)])
     assert drop_repeated_units(table(spark, texts).limit(0)).count() == 0
 
 
 def test_short_lines(spark):
     texts = ["All rights reserved.\n\n}\n你好世界\nfirst", "all  rights reserved.\n\n}\n你好世界\nsecond\n}"]
-    got = results(drop_repeated_units(table(spark, [*texts, texts[0]])))
+    got = results(drop_repeated_units(table(spark, [*texts, texts[0]]), run_chars=1))
     assert got[0] == (texts[0], [])
     assert got[1] == ("\nsecond\n", [(0, 22), (23, 25), (25, 30), (37, 38)])
     assert got[2][0] == "\n"
 
 
+def brute_lines(texts, run_chars):
+    seen, out = set(), []
+    for text in texts:
+        lines, run, spans, at = [], [], [], 0
+        for line in (text or "").splitlines(keepends=True):
+            key = " ".join(line.casefold().split())
+            if key:
+                lines.append((key in seen, len(key), (at, at + len(line))))
+                seen.add(key)
+            at += len(line)
+        for again, size, span in [*lines, (False, 0, None)]:
+            if again:
+                run.append((size, span))
+                continue
+            if sum(s for s, _ in run) >= run_chars:
+                spans += [s for _, s in run]
+            run = []
+        out.append((cut(text, spans) if text else text, spans))
+    return out
+
+
+def test_runs_of_lines_match_brute_force(spark):
+    """A lone short line that occurs elsewhere stays; a block of repeated lines goes."""
+    rng = random.Random(8)
+    lines = [" ".join(rng.choices(["One", "two", "three", "é"], k=rng.randint(1, 5))) for _ in range(60)] + ["", " "]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 12))) for _ in range(80)] + [None, ""]
+    got = results(drop_repeated_units(table(spark, texts), run_chars=40))
+    want = brute_lines(texts, 40)
+    assert [got[i] for i in range(len(texts))] == want
+    assert 10 < sum(bool(spans) for _, spans in want) < 75
+
+
+def test_documents_with_columns_named_like_helpers(spark):
+    block = "the same words stand here twice and are long enough to count\n" * 2
+    docs = spark.createDataFrame([(i, block, "x", "y", 1, 2, 3) for i in range(3)],
+                                 "doc_id long, text string, _id string, own_id string, _word int, removed_spans int, _bits int")
+    got = drop_repeated_units(docs).collect()
+    # The second line of the first document repeats the first, but is too short to go alone.
+    assert sorted(len(r["text"]) for r in got) == [0, 0, len(block)]
+    assert all(r["_id"] == "x" and r["removed_spans"] == 2 and r["own_id"] == "y" for r in got)
+
+
 def test_paragraphs(spark):
     texts = ["a b c d\ne f g h\n\nz z z z z", "x x x x x\n\nA b c d e f g h\n\nend"]
-    got = results(drop_repeated_units(table(spark, texts), unit="paragraph"))
+    got = results(drop_repeated_units(table(spark, texts), unit="paragraph", run_chars=1))
     assert got[1][0] == "x x x x x\n\nend"
 
 
