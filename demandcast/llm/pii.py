@@ -8,6 +8,7 @@ lower its score where the pattern alone proves little.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StringType, StructField, StructType)
 
+from demandcast.llm.spans import merge
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 25
@@ -140,11 +143,12 @@ def find_spans(text: str) -> list[Span]:
     for kind, pattern in (("ssn", _SSN), ("local_phone", _LOCAL_PHONE)):
         more += [Span(kind, m.start(), m.end(), s) for m in pattern.finditer(text)
                  if (s := _score(kind, text, m.start(), m.end())) >= MIN_SCORE]
-    taken = sorted((s.start, s.end) for s in found)
+    taken = merge([(s.start, s.end) for s in found])
     for span in more:
-        if all(span.end <= a or b <= span.start for a, b in taken):
+        at = bisect_left(taken, (span.end,))  # of spans that do not overlap, the last to start before it ends last
+        if not at or taken[at - 1][1] <= span.start:
             found.append(span)
-            taken.append((span.start, span.end))
+            taken.insert(at, (span.start, span.end))
     return found
 
 

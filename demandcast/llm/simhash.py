@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from demandcast.llm.components import connected_components
+from demandcast.llm.spans import split_by_ids
 from demandcast.runtime import cut_lineage
 
 SHINGLE_WORDS = 3
@@ -118,7 +119,11 @@ def keep_one_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance:
     Documents without an id are kept, as nothing can name their group.
     """
     named = docs.where(F.col(id_col).isNotNull())
-    kept = (near_duplicates(named, shingle_words, distance, id_col, text_col)
-            .select(F.col("component_id").alias(id_col)).distinct())
-    return (named.join(kept, id_col, "left_semi").dropDuplicates([id_col])
-            .unionByName(docs.where(F.col(id_col).isNull())))
+    groups = cut_lineage(near_duplicates(named, shingle_words, distance, id_col, text_col)
+                         .select("doc_id", "component_id"))
+    lost = groups.where("doc_id != component_id").select("doc_id").distinct()
+    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    # Only documents that may go are shuffled with their texts.
+    concerned, alone = split_by_ids(named, lost.union(repeated), id_col)
+    kept = concerned.join(lost.withColumnRenamed("doc_id", id_col), id_col, "left_anti").dropDuplicates([id_col])
+    return kept.unionByName(alone).unionByName(docs.where(F.col(id_col).isNull()))

@@ -135,6 +135,12 @@ def context_weight(text: str, start: int, end: int) -> float:
     return 1.5 if _ADDRESS.search(left[-25:] + " " + right[:25]) else 1.0
 
 
+def lower_case(text: str) -> str:
+    """The text in lower case, every character in its place; those that would become two stay."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c if len(x := c.lower()) > 1 else x for c in text)
+
+
 class Lexicon:
     """Terms with the log-odds that each adds, found as it stands or misspelt."""
 
@@ -147,7 +153,7 @@ class Lexicon:
 
     def matches(self, text: str) -> list[tuple[str, int, int, int]]:
         """(term, edits, start, end) of every match in the text."""
-        lower = text.lower() if len(text.lower()) == len(text) else text
+        lower = lower_case(text)
         match = self.matcher.match
         hits = {w: m for w in set(_WORD.findall(lower)) if (m := match(w))}
         if not hits:
@@ -230,7 +236,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS,
     """
     labels = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int"))
     share = min(1.0, fit_rows / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < round(share * (1 << 20)))
+    chosen = labels.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < math.ceil(share * (1 << 53)))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     # The chosen labels are bounded by fit_rows.
     sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")).persist()

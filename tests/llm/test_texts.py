@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from demandcast.llm.digest import digest_of, likeness, likeness_of, quartile_digest
 from demandcast.llm.pieces import MODEL_FILE, PieceModel, decode_pieces, encode_pieces
 from demandcast.llm.pii import base_spans, find_spans, mask, mask_personal_data, mod97, personal_data
-from demandcast.llm.toxicity import Matcher, context_weight, learn_lexicon, score_texts
+from demandcast.llm.toxicity import Lexicon, Matcher, context_weight, learn_lexicon, score_texts
 
 
 def plain_spans(text):
@@ -161,3 +161,18 @@ def test_pieces_round_trip(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, piece_ids int")
     back = {r["doc_id"]: r["text"] for r in decode_pieces(encode_pieces(docs)).collect()}
     assert back == {i: t or "" for i, t in enumerate(texts)}
+
+
+def test_capitals_are_found_beside_letters_that_lengthen():
+    lexicon = Lexicon({("scumbucket", 0): 9.0, ("scumbucket", 1): 5.0}, -4.0)
+    plain, lengthened = "You SCUMBUCKET", "You SCUMBUCKET İ"
+    assert lexicon.score(plain) == lexicon.score(lengthened) > 0.9
+
+
+def test_very_many_findings_take_time_in_proportion():
+    import time
+    # Made-up account numbers and addresses.
+    text = "AT61 1904 3002 3457 3201, a@b.example; " * 50_000
+    begun = time.perf_counter()
+    assert len(find_spans(text)) == 100_000
+    assert time.perf_counter() - begun < 60
