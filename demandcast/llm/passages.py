@@ -1,21 +1,25 @@
 """Remove long passages that an earlier document already has, wherever they lie in the text.
 
-Of all suffixes of all documents only those are looked at that start at
-content-selected positions (the smallest hash of a few words within a sliding
-window). They are grouped by a hash of their leading words. Around those that
-several documents share, every passage of the least length is compared by its
-hash, and repeated passages that overlap are joined to whole stretches.
+This is a sparse suffix array, spread over tasks. Of all suffixes of all
+documents only those are kept that start at content-selected positions (the
+smallest hash of a few words within a sliding window). They are sorted by
+their leading words, and each is compared with the one before it. Around a
+suffix that several documents share, the match is extended to the left and
+right: every passage of the least length that holds it is sorted and compared
+with its neighbour in the same way. Repeated passages that overlap are joined
+to whole stretches.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ByteType, IntegerType, LongType, StructField, StructType
 
 from demandcast.llm.spans import SPANS, cut_spans, merge, split_by_ids
 from demandcast.runtime import cut_lineage
@@ -24,18 +28,19 @@ PASSAGE_WORDS = 50
 LEADING_WORDS = 12
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(0).integers(1, 1 << 63, 256, np.uint64)
+_BYTE_VALUES = np.random.default_rng(0).integers(1, 1 << 63, (2, 256), np.uint64)  # for two independent hashes
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
-
+PART_CHARS = 1_000_000  # long texts are read in parts of about this length, to bound memory
+_NEXT_WORD = re.compile(r"(?<=[\t-\r ])[^\t-\r ]")
 
 _powers_of: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers modulo 2**64, kept for the longest text so far."""
-    if len(_powers_of.get(base, ())) < n:
-        steps = np.full(2 * n, base, np.uint64)
+    if len(_powers_of.get(base, ())) <= n:
+        steps = np.full(2 * n + 1, base, np.uint64)
         steps[0] = 1
         _powers_of[base] = np.multiply.accumulate(steps)
     return _powers_of[base][:n]
@@ -58,18 +63,20 @@ class WordHashes:
         # Byte positions count only the text's own characters and one space after each word.
         kept = ~white | (np.concatenate([[False], ~white[:-1]]) if len(data) else white)
         rank = np.concatenate([[0], np.cumsum(kept)])
-        solid = np.where(white, 32, data)[kept]
-        up = _powers(_BASE, len(solid) + 1)
-        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[solid] * up[:-1], dtype=np.uint64)])
-        self._down = _powers(_INVERSE, len(solid) + 1)
+        self._solid = np.where(white, 32, data)[kept]
+        self._sums: dict[int, np.ndarray] = {}
         self._from, self._to = rank[self.starts], rank[self.ends]
         self.chars = None if len(text) == len(data) else np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
 
-    def runs(self, words: int) -> np.ndarray:
-        """The hash of the run of ``words`` words from each word on that has as many."""
+    def runs(self, words: int, which: int = 0) -> np.ndarray:
+        """The hash of the run of ``words`` words from each word on that has as many; ``which`` of two hashes."""
+        if which not in self._sums:
+            terms = _BYTE_VALUES[which][self._solid] * _powers(_BASE, len(self._solid))
+            self._sums[which] = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
+        sums = self._sums[which]
         n = max(0, len(self.starts) - words + 1)
         a, b = self._from[:n], self._to[words - 1:words - 1 + n]
-        h = (self._sums[b] - self._sums[a]) * self._down[a]
+        h = (sums[b] - sums[a]) * _powers(_INVERSE, len(sums))[a]
         h ^= h >> np.uint64(29)
         return (h * np.uint64(0xBF58476D1CE4E5B9)) ^ (h >> np.uint64(32))
 
@@ -90,6 +97,21 @@ def selected_starts(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.argmin(view, axis=1) + np.arange(len(view))
 
 
+def parts(text: str, words: int, chars: int = PART_CHARS) -> Iterator[tuple[int, str, int]]:
+    """``(offset, part, own)``: a text in parts that overlap, so that each run of ``words`` words lies in one.
+
+    Runs that start within the first ``own`` characters of a part belong to
+    it. One more word follows the last of them, where there is one.
+    """
+    more = re.compile(r"(?:[^\t-\r ]+[\t-\r ]*){%d}" % (words + 1))
+    at = 0
+    while len(text) - at > chars and (cut := _NEXT_WORD.search(text, at + chars)) and (
+            overlap := more.match(text, cut.start())):
+        yield at, text[at:overlap.end()], cut.start() - at
+        at = cut.start()
+    yield at, text[at:] if at else text, len(text) - at
+
+
 def _suffixes(docs: DataFrame, passage_words: int) -> DataFrame:
     """``doc_id, suffix``: hashes of the leading words of the selected suffixes of each document."""
     schema = StructType([docs.schema["doc_id"], StructField("suffix", LongType())])
@@ -97,11 +119,13 @@ def _suffixes(docs: DataFrame, passage_words: int) -> DataFrame:
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text in batch.column(1):
-                h = WordHashes(text.as_py() or "").runs(LEADING_WORDS)
-                found.append(np.unique(h[np.unique(selected_starts(h, window))]))
-            rows = np.repeat(np.arange(len(found)), list(map(len, found)))
+            rows, found = [], []
+            for i, text in enumerate(batch.column(1)):
+                for _, part, _ in parts(text.as_py(), passage_words):
+                    h = WordHashes(part).runs(LEADING_WORDS)
+                    found.append(np.unique(h[np.unique(selected_starts(h, window))]))
+                    rows.append(i)
+            rows = np.repeat(np.array(rows, np.int64), list(map(len, found)))
             values = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(values)],
                                              names=schema.names)
@@ -110,26 +134,83 @@ def _suffixes(docs: DataFrame, passage_words: int) -> DataFrame:
 
 
 def _extended(docs: DataFrame, passage_words: int) -> DataFrame:
-    """``doc_id, start, end, passage``: every passage that surrounds one of the document's ``suffixes``."""
+    """``doc_id, start, end, passage, check``: every passage that holds one of the document's ``suffixes``.
+
+    ``passage`` and ``check`` are two independent hashes of its words.
+    """
     schema = StructType([docs.schema["doc_id"], StructField("start", IntegerType()), StructField("end", IntegerType()),
-                         StructField("passage", LongType())])
+                         StructField("passage", LongType()), StructField("check", LongType())])
     window = passage_words - LEADING_WORDS + 1
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, (text, suffixes) in enumerate(zip(batch.column(1), batch.column(2))):
-                words = WordHashes(text.as_py())
-                h = words.runs(LEADING_WORDS)
                 known = np.array(suffixes.as_py(), np.int64).view(np.uint64)
-                first = np.flatnonzero(np.isin(h[selected_starts(h, window)], known))
-                start, end = words.spans(first, first + passage_words - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.full(len(first), i))), pa.array(start), pa.array(end),
-                     pa.array(words.runs(passage_words)[first].view(np.int64))], names=schema.names)
+                for offset, part, own in parts(text.as_py(), passage_words):
+                    words = WordHashes(part)
+                    h = words.runs(LEADING_WORDS)
+                    first = np.flatnonzero(np.isin(h[selected_starts(h, window)], known))
+                    start, end = words.spans(first, first + passage_words - 1)
+                    first, start, end = (x[start < own] for x in (first, start, end))
+                    hashes = [words.runs(passage_words, which)[first].view(np.int64) for which in (0, 1)]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(np.full(len(first), i))),
+                         *map(pa.array, (start + np.int32(offset), end + np.int32(offset), *hashes))], names=schema.names)
 
     return docs.select("doc_id", "text", "suffixes").mapInArrow(extend, schema)
 
 
+_REPEATED, _UNDECIDED, _LAST = 1, 2, 3
+
+
+def compare_neighbours(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose ``key`` a document of smaller ``doc_id`` has too; ``earlier`` is such a document.
+
+    All rows are sorted by key and document, and each is compared with those
+    just before it. A key that very many rows share spreads over several
+    tasks. A task cannot decide about the document it starts with, so it sets
+    those rows aside; they are settled by what the other tasks end with, one
+    row a task.
+    """
+    schema = StructType([*rows.schema.fields, StructField("earlier", rows.schema["doc_id"].dataType),
+                         StructField("state", ByteType())])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, earliest, opening = None, None, True
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = np.stack([batch.column(k).to_numpy() for k in key])
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            new = np.concatenate([[last is None or (keys[:, 0] != last).any()], (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
+            group = np.cumsum(new)  # 0: still the last one of the batch before
+            firsts = ids[np.flatnonzero(new)]
+            first = np.concatenate([ids[:1] if earliest is None else np.array([earliest], ids.dtype), firsts])[group]
+            state = np.where(ids > first, _REPEATED, 0)
+            if opening:
+                seen = int(last is None)
+                state[(group == seen) & (ids == first)] = _UNDECIDED
+                opening = group[-1] == seen
+            last, earliest = keys[:, -1], first[-1]
+            kept = np.flatnonzero(state)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.take(pa.array(kept)).columns, pa.array(first[kept], batch.column("doc_id").type),
+                 pa.array(state[kept], pa.int8())], names=schema.names)
+        if last is not None:
+            ending = dict(zip(key, last.tolist())) | {"earlier": earliest, "state": _LAST}
+            types = [*batch.schema.types, batch.schema.field("doc_id").type, pa.int8()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([ending.get(name)], of) for name, of in zip(schema.names, types)], names=schema.names)
+
+    order = [*key, "doc_id"]
+    nullable = StructType([StructField(f.name, f.dataType) for f in schema])
+    marked = cut_lineage(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, nullable))
+    ends = marked.where(F.col("state") == _LAST).groupBy(*key).agg(F.min("earlier").alias("earlier"))
+    settled = (marked.where(F.col("state") == _UNDECIDED).drop("earlier", "state")
+               .join(F.broadcast(ends), key).where("earlier < doc_id"))
+    return marked.where(F.col("state") == _REPEATED).drop("state").unionByName(settled)
+
+
 def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, removed``: where a document repeats ``passage_words`` or more words of an earlier one.
@@ -140,11 +221,9 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS,
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(
         "doc_id IS NOT NULL AND text IS NOT NULL")
-    suffixes = cut_lineage(_suffixes(docs, passage_words))
-    neighbours = (suffixes.groupBy("suffix").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-                  .where("a < b").select("suffix"))
-    found = cut_lineage(suffixes.join(neighbours, "suffix").groupBy("doc_id")
-                        .agg(F.collect_set("suffix").alias("suffixes")))
+    shared = compare_neighbours(cut_lineage(_suffixes(docs, passage_words)), ["suffix"])
+    found = cut_lineage(shared.select(F.explode(F.array("doc_id", "earlier")).alias("doc_id"), "suffix")
+                        .groupBy("doc_id").agg(F.collect_set("suffix").alias("suffixes")))
     # Exact copies of an earlier text are one repeated passage from end to end.
     texts = docs.select("doc_id", F.md5("text").alias("md5"), F.length("text").alias("n"))
     first = texts.groupBy("md5", "n").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
@@ -153,8 +232,7 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS,
     found = found.join(copies, "doc_id", "left_anti")
     concerned, _ = split_by_ids(docs, found)
     passages = cut_lineage(_extended(concerned.join(found, "doc_id"), passage_words))
-    earlier = passages.groupBy("passage").agg(F.min("doc_id").alias("a"))
-    spans = (passages.join(earlier, "passage").where("doc_id > a").select("doc_id", "start", "end")
+    spans = (compare_neighbours(passages, ["passage", "check"]).select("doc_id", "start", "end")
              .unionAll(copies.select("doc_id", F.lit(0), "n")))
     return cut_lineage(_joined(spans))
 

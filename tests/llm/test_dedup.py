@@ -3,8 +3,10 @@
 import random
 import re
 
+import numpy as np
+
 from demandcast.llm.lines import drop_repeated_units
-from demandcast.llm.passages import drop_repeated_passages
+from demandcast.llm.passages import WordHashes, compare_neighbours, drop_repeated_passages, parts
 
 
 def cut(text, spans):
@@ -119,3 +121,33 @@ def test_passages(spark):
     assert all(t is None or t == cut(texts[i], spans) for i, (t, spans) in got.items())
     assert sum(t != texts[i] for i, t in want.items()) > 80
     assert drop_repeated_passages(table(spark, texts).limit(0)).count() == 0
+
+
+def test_long_texts_in_parts():
+    """Every run of words belongs to one part, with the same place and hash as in the whole text."""
+    rng = random.Random(6)
+    for chars in (1, 7, 40, 5000):
+        text = "".join("é" * rng.randint(0, 3) + "x" * rng.randint(0, 12) + rng.choice((" ", "\n", "  ")) for _ in range(400))
+        whole = WordHashes(text)
+        n = len(whole.runs(5))
+        want = list(zip(*map(list, whole.spans(*(k + np.arange(n) for k in (0, 4)))), whole.runs(5), whole.runs(5, 1)))
+        got = []
+        for offset, part, own in parts(text, 5, chars):
+            words = WordHashes(part)
+            n = len(words.runs(5))
+            start, end = words.spans(*(k + np.arange(n) for k in (0, 4)))
+            got += [(a + offset, b + offset, *h) for a, b, *h in zip(start, end, words.runs(5), words.runs(5, 1)) if a < own]
+        assert got == want
+    assert list(parts("", 5)) == [(0, "", 0)]
+
+
+def test_neighbours_of_a_key_that_most_rows_share(spark):
+    rng = random.Random(7)
+    rows = [(rng.randrange(900), rng.choice([5, 5, 5, rng.randrange(300)])) for _ in range(4000)]
+    found = compare_neighbours(spark.createDataFrame(rows, "doc_id long, key long").repartition(5), ["key"]).collect()
+    first = {}
+    for doc, key in rows:
+        first[key] = min(doc, first.get(key, doc))
+    assert sorted((r["doc_id"], r["key"]) for r in found) == sorted(r for r in rows if r[0] > first[r[1]])
+    assert all((r["earlier"], r["key"]) in set(rows) and r["earlier"] < r["doc_id"] for r in found)
+    assert {(first[r["key"]], r["key"]) for r in found} <= {(r["earlier"], r["key"]) for r in found}
