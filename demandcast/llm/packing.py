@@ -171,7 +171,7 @@ def pack_pieces(pieces: DataFrame, groups: int, tokens: int = SEQUENCE_TOKENS) -
     """
     pieces = pieces.drop("sequence_id", "offset")
     dealt = (pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
-             .repartition(groups, "_group")
+             .repartitionById(groups, F.col("_group").cast("int"))  # never two groups in one task
              .sortWithinPartitions("_group", F.desc("length"), "doc_id", "piece"))
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()),
                          StructField("offset", LongType())])
