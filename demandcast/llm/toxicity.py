@@ -15,12 +15,12 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 FIT_ROWS = 20_000       # labelled rows that the lexicon is learnt from, at most
-LEXICON_TERMS = 300     # the strongest terms that are kept, at most
+NEW_TEXTS = 3           # abusive texts that a term must explain beyond all others
 MIN_TERM = 4            # letters of the shortest term
 STEMS = range(4, 9)     # lengths of word beginnings that can become terms
 MISSPELT_FROM = 5       # letters from which on a term may be misspelt
@@ -194,6 +194,14 @@ def _counted(sample: DataFrame, terms_of) -> DataFrame:
             .groupBy("term", "edits").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
+def surprise(toxic: Column, clean: Column, share: float) -> Column:
+    """How unlikely such counts are if the term had no bearing on abuse, of which there is ``share``; in nats."""
+    def part(n: Column, expected: float) -> Column:
+        return F.when(n > 0, n * F.log(n / (toxic + clean) / expected)).otherwise(0.0)
+
+    return part(toxic, share) + part(clean, 1 - share)
+
+
 def _terms_of_each(texts: DataFrame, candidates: dict[str, int]) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +211,7 @@ def _terms_of_each(texts: DataFrame, candidates: dict[str, int]) -> DataFrame:
     return texts.mapInArrow(find, "terms array<string>")
 
 
-def _covering(explains: dict[str, set[int]], order: dict[str, int], least: float, many: float) -> list[str]:
+def _covering(explains: dict[str, set[int]], order: dict[str, int], least: int, many: float) -> list[str]:
     """Terms that explain ``many`` of the texts, or at least ``least`` that no other term explains.
 
     Words that merely stand in copies of one abusive text add nothing to the
@@ -216,7 +224,7 @@ def _covering(explains: dict[str, set[int]], order: dict[str, int], least: float
             terms.append(t)
     known = set().union(*(explains[t] for t in terms))
     explains = {t: rest for t, texts in explains.items() if len(rest := texts - known) >= least}
-    while explains and len(terms) < LEXICON_TERMS:
+    while explains:
         best = min(explains, key=lambda t: (-len(explains[t]), order[t]))
         new = explains.pop(best)
         if len(new) < least:
@@ -246,18 +254,22 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS,
     def evidence(t: float, c: float) -> float:
         return math.log((t + 0.5) / (toxic + 1)) - math.log((c + 0.5) / (clean + 1))
 
-    least = max(3, 0.01 * toxic)
-    found = (_counted(sample, lambda text: [(t, 0) for t in candidate_terms(text)])
-             .where((F.col("toxic") >= least) & (F.col("clean") <= 0.08 * F.col("toxic") * (clean + 1) / (toxic + 1)))
-             .orderBy(F.desc(F.col("toxic") - F.col("clean")), F.desc(F.length("term")), "term")
-             .limit(20 * LEXICON_TERMS).collect())
+    # A term is admitted if, among as many terms as there are, none would stand in abusive texts so often by chance.
+    counted = _counted(sample, lambda text: [(t, 0) for t in candidate_terms(text)]).persist()
+    abuse = (toxic + 0.5) / (toxic + clean + 1)
+    luck = math.log(max(1, counted.count()))
+    found = (counted.where(F.col("toxic") >= NEW_TEXTS)
+             .where(surprise(F.col("toxic"), F.col("clean"), abuse) >= luck)
+             .where(F.col("clean") <= 0.08 * F.col("toxic") * (clean + 1) / (toxic + 1))
+             .orderBy(F.desc(F.col("toxic") - F.col("clean")), F.desc(F.length("term")), "term").collect())
+    counted.unpersist()
     candidates = {r["term"]: i for i, r in enumerate(found)}
     # Which abusive texts of the sample each candidate explains.
     explains: dict[str, set[int]] = {t: set() for t in candidates}
     for i, r in enumerate(_terms_of_each(sample.where("toxic = 1"), candidates).toLocalIterator()):
         for t in r["terms"]:
             explains[t].add(i)
-    terms = _covering(explains, candidates, least, max(4, 0.1 * toxic))
+    terms = _covering(explains, candidates, NEW_TEXTS, max(4, 0.1 * toxic))
     matcher = Lexicon({(t, e): 1.0 for t in terms for e in (0, 1)}, 0.0)
     counts = {(r["term"], r["edits"]): (r["toxic"], r["clean"]) for r in _counted(
         sample, lambda text: {(t, e) for t, e, _, _ in matcher.matches(text)}).collect()}
@@ -276,7 +288,7 @@ def score_texts(docs: DataFrame, lexicon: Lexicon, text_col: str = "text",
     """``docs`` with ``score_col``: how likely each whole text is abusive. A null text counts as empty."""
     docs = docs.drop(score_col)
     at = docs.columns.index(text_col)
-    model = docs.sparkSession.sparkContext.broadcast(lexicon)  # LEXICON_TERMS terms at most
+    model = docs.sparkSession.sparkContext.broadcast(lexicon)  # learnt from FIT_ROWS texts at most
     schema = StructType([*docs.schema.fields, StructField(score_col, DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

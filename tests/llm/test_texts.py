@@ -117,6 +117,21 @@ def test_learning_holds_on_new_texts(spark):
     assert score_texts(docs, empty).agg(F.max("score")).first()[0] < 0.5
 
 
+def test_a_rare_term_is_learnt(spark):
+    """Five of 600 abusive texts are enough if no clean text has the term; a word of every text is none."""
+    rng = random.Random(12)
+    rows = []
+    for i in range(6000):
+        words = rng.choices(["river", "market", "winter", "garden", "letter"], k=6)
+        if i % 10 == 0:
+            words.append("zubrelka" if i < 50 else "gronkast")
+        rows.append((i, " ".join([*words, f"n{i}"]), int(i % 10 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = learn_lexicon(docs.drop("toxic"), docs.drop("text"))
+    assert lexicon.score("the zubrelka in winter") > 0.7 > lexicon.score("the river in winter")
+    assert {t[:4] for t, _ in lexicon.weights} == {"zubr", "gron"}
+
+
 def test_digests(spark):
     rng = random.Random(6)
     texts = [" ".join("".join(rng.choice("etaoinshrdlu") for _ in range(5)) for _ in range(400)) for _ in range(30)]
