@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
+from demandcast.runtime import fresh_dir
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -159,9 +161,12 @@ class OpenSequences:
         return seq, self.capacity - gap
 
 
-def pack_pieces(pieces: DataFrame, groups: int, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_pieces(pieces: DataFrame, groups: int, tokens: int = SEQUENCE_TOKENS,
+                order: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have ``doc_id, piece, length``.
 
+    ``order`` decides among pieces of equal length.
+
     Lengths must lie between 1 and ``tokens``. Every sequence is filled
     without gaps from offset 0. Documents are dealt by a hash of their id to
     ``groups`` groups (see :func:`packing_groups`), each packed on its own,
@@ -172,7 +177,7 @@ def pack_pieces(pieces: DataFrame, groups: int, tokens: int = SEQUENCE_TOKENS) -
     pieces = pieces.drop("sequence_id", "offset")
     dealt = (pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
              .repartition(groups, "_group")
-             .sortWithinPartitions("_group", F.desc("length"), "doc_id", "piece"))
+             .sortWithinPartitions("_group", F.desc("length"), *order))
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()),
                          StructField("offset", LongType())])
 
@@ -199,5 +204,15 @@ def packing_groups(docs: DataFrame, group_docs: int = 50_000) -> int:
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenise and pack ``docs``: the rows of :func:`token_pieces` with their places."""
-    return pack_pieces(token_pieces(docs, tokenizer_dir, tokens), packing_groups(docs), tokens)
+    """Tokenise and pack ``docs``: the rows of :func:`token_pieces` with their places.
+
+    The pieces are stored once in the shared folder. Only their lengths are
+    sorted and packed; the token ids then join their places by row number,
+    so no task holds the ids of a whole group.
+    """
+    spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "token-pieces")
+    token_pieces(docs, tokenizer_dir, tokens).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    pieces = spark.read.parquet(path)
+    places = pack_pieces(pieces.select("doc_id", "piece", "length", "row"), packing_groups(docs), tokens,
+                         order=("doc_id", "piece", "row"))
+    return pieces.join(places.select("row", "sequence_id", "offset"), "row").drop("row")
