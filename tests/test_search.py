@@ -36,6 +36,20 @@ def test_fold_scores_equal_separate_fits(rows, monkeypatch, partition_rows):
             assert scores[candidate][fold] == pytest.approx(error, rel=1e-6)
 
 
+def test_batches_without_rows_of_a_fold(spark, rows, monkeypatch):
+    # Rows arrive in time order here, so many small batches lie wholly after the first fold's end.
+    whole = grid_search(rows, GRID[:1], ("at",), 2).scores.first()["fold_scores"]
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, "7")
+    monkeypatch.setattr(joint_boosting, "BLOCK_ROWS", 20)
+    try:
+        small = grid_search(rows, GRID[:1], ("at",), 2).scores.first()["fold_scores"]
+    finally:
+        spark.conf.set(batch_rows, before)
+    assert small == pytest.approx(whole, rel=1e-9)
+
+
 def test_r2_and_settings_with_other_bins(rows):
     found = grid_search(rows, [*GRID, {**GRID[0], "max_bins": 8}], ("at",), 2, "r2")
     scores = [r["mean_score"] for r in found.scores.orderBy("candidate").collect()]
