@@ -1,19 +1,24 @@
 """A stored monthly table kept current by merging sale lines batch by batch.
 
 The store holds partial sums per month, series and name group (quantity
-sum and count, price sum and count), partitioned by month, so a batch only
-rewrites the months its lines fall in and means merge exactly. Lines are
+sum and count, price sum and count), so means merge exactly. Lines are
 numbered in table order and cut into batches of a fixed size.
 
 Numbering uses each scan partition's row count for offsets, so the lines
 are never sorted or shuffled to be batched.
 
-Each batch is made idempotent in two steps. First the merged rows of the
-touched months are written to the staging folder; then they replace those
-month partitions in the store, and the batch number is recorded as done. After a stop, a batch whose staging is complete is only
-republished (replacing the same partitions again gives the same store);
-one whose staging is incomplete is recomputed from the untouched store. So
-no batch is counted twice, and the run resumes after the last batch done.
+The store has levels; level i holds the merged rows of 2^i batches or
+nothing. A batch is merged with all levels below the first empty one, and the
+result fills that one, as a carry does in a binary number. So of n batches
+each is rewritten at most log2(n) times, however many months it touches, and
+a reader merges at most as many levels.
+
+Each batch is made idempotent in two steps. First its merged rows are written
+to the staging folder; then they fill their level, and the batch number is
+recorded as done, which empties the levels below. After a stop, a batch whose
+staging is complete is only republished; one whose staging is incomplete is
+recomputed from the levels, which it has not changed. So no batch is counted
+twice, and the run resumes after the last batch done.
 
 Eligibility (distinct months per product) depends on all history, so it is
 applied when the store is read, not when batches are merged.
@@ -32,10 +37,10 @@ from demandcast.operators.filters import filter_sales
 from demandcast.operators.joins import sales_lines
 from demandcast.operators.positions import with_scan_positions
 from demandcast.runtime import path_exists, read_text, write_text
-from demandcast.streaming.staging import publish_months
+from demandcast.streaming.staging import staged_rows
 
 PARTIAL_KEYS = ("CreateDate", "IdCompany", "IdWarehouse", "IdBranchCompany", "IdProduct", "_name_key")
-# Stored partial sums; CreateDate is the partition column of the store.
+# Stored partial sums.
 STORE_SCHEMA = T.StructType(
     [T.StructField("IdCompany", T.LongType()), T.StructField("IdWarehouse", T.LongType()),
      T.StructField("IdBranchCompany", T.LongType()), T.StructField("IdProduct", T.LongType()),
@@ -45,8 +50,18 @@ STORE_SCHEMA = T.StructType(
      T.StructField("CreateDate", T.DateType())])
 
 
-def _read_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(STORE_SCHEMA).parquet(f"{store}/data")
+def _levels(batches: int) -> list[int]:
+    """The levels that hold the first ``batches`` batches: the ones of that binary number."""
+    return [i for i in range(batches.bit_length()) if batches >> i & 1]
+
+
+def _target(b: int) -> int:
+    """The level that batch ``b`` fills: the lowest one that the batches before it leave empty."""
+    return _levels(b + 1)[0]
+
+
+def _read_levels(spark: SparkSession, store: str, levels: list[int]) -> DataFrame:
+    return spark.read.schema(STORE_SCHEMA).parquet(*[f"{store}/data/level-{i}" for i in levels])
 
 
 def _done(spark, store: str) -> int:
@@ -54,8 +69,8 @@ def _done(spark, store: str) -> int:
     return int(read_text(spark, p).strip()) if path_exists(spark, p) else -1
 
 
-def _merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-    return (current.unionByName(batch).groupBy(*PARTIAL_KEYS, "NameProduct")
+def _merge(partials: DataFrame) -> DataFrame:
+    return (partials.groupBy(*PARTIAL_KEYS, "NameProduct")
             .agg(F.sum("q_sum").alias("q_sum"),
                  F.sum("q_n").alias("q_n"), F.sum("p_sum").alias("p_sum"),
                  F.sum("p_n").alias("p_n")))
@@ -101,7 +116,7 @@ def refresh_monthly_sales(sale: DataFrame, details: DataFrame, store: str, batch
 
 def merged_months(spark: SparkSession, sale: DataFrame, lines: DataFrame, store: str, b: int,
                   cfg: ExtractConfig) -> DataFrame:
-    """The whole new content of the months that batch ``b`` touches.
+    """The months of batch ``b`` and of the levels below the one that it fills, merged.
 
     Sale ids rise with entry order, so the batch's range of ids prunes the
     scan of the headers to those sold at about the same time.
@@ -111,25 +126,23 @@ def merged_months(spark: SparkSession, sale: DataFrame, lines: DataFrame, store:
     headers = sale.where(F.col("IdSale").between(F.lit(first), F.lit(last)))
     partial = monthly_partials(filter_sales(sales_lines(headers, batch_lines), cfg), cfg.name_grouping)
     partial = partial.select(*PARTIAL_KEYS, "NameProduct", "q_sum", "q_n", "p_sum", "p_n")
-    if not path_exists(spark, f"{store}/data"):
-        return partial
-    months = partial.select("CreateDate").distinct()
-    current = (_read_store(spark, store).join(F.broadcast(months), "CreateDate", "left_semi")
-               .select(*PARTIAL_KEYS, "NameProduct", "q_sum", "q_n", "p_sum", "p_n"))
-    return _merge(current, partial)
+    below = list(range(_target(b)))
+    return _merge(partial.unionByName(_read_levels(spark, store, below))) if below else partial
 
 
 def publish_batch(spark: SparkSession, sale: DataFrame, lines: DataFrame, store: str, b: int,
                   cfg: ExtractConfig) -> None:
     """Merge batch ``b`` into the store and record it as done."""
-    publish_months(spark, store, f"{store}/data", b, lambda: merged_months(spark, sale, lines, store, b, cfg))
+    merged = staged_rows(spark, store, b, lambda: merged_months(spark, sale, lines, store, b, cfg))
+    merged.write.mode("overwrite").parquet(f"{store}/data/level-{_target(b)}")
     write_text(spark, f"{store}/_progress/last_done", str(b))
 
 
 def read_monthly_store(spark: SparkSession, store: str, cfg: ExtractConfig = DEFAULT_EXTRACT) -> DataFrame:
     """The stored monthly table, with the eligibility rule applied."""
-    if not path_exists(spark, f"{store}/data"):
+    levels = _levels(_done(spark, store) + 1)
+    if not levels:
         return spark.createDataFrame([], schemas.MONTHLY_SALES)
-    partials = _read_store(spark, store)
+    partials = _merge(_read_levels(spark, store, levels))
     kept = with_product_months(partials).where(F.col("n_months") >= cfg.min_months)
     return finish_monthly(kept).select(*schemas.MONTHLY_COLUMNS)

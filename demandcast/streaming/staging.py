@@ -21,6 +21,15 @@ def stage_months(root: str, batch: int, merged: DataFrame) -> None:
     merged.withColumn(BATCH, F.lit(batch).cast("long")).write.mode("overwrite").parquet(f"{root}/_staging")
 
 
+def staged_rows(spark: SparkSession, root: str, batch: int, merge: Callable[[], DataFrame]) -> DataFrame:
+    """The staged rows of ``batch``; they are ``merge()``, unless they were fully staged before a stop."""
+    staging = f"{root}/_staging"
+    marked = spark.read.parquet(staging).select(BATCH).first() if path_exists(spark, f"{staging}/_SUCCESS") else None
+    if marked is None or marked[0] != batch:
+        stage_months(root, batch, merge())
+    return spark.read.parquet(staging).drop(BATCH)
+
+
 def publish_months(spark: SparkSession, root: str, table: str, batch: int, merge: Callable[[], DataFrame]) -> None:
     """Replace the months that ``batch`` touches in ``table`` by ``merge()``.
 
@@ -28,9 +37,5 @@ def publish_months(spark: SparkSession, root: str, table: str, batch: int, merge
     in again, which gives the same table; otherwise ``merge`` is computed
     from the table, which the batch has not changed yet.
     """
-    staging = f"{root}/_staging"
-    marked = spark.read.parquet(staging).select(BATCH).first() if path_exists(spark, f"{staging}/_SUCCESS") else None
-    if marked is None or marked[0] != batch:
-        stage_months(root, batch, merge())
-    (spark.read.parquet(staging).drop(BATCH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (staged_rows(spark, root, batch, merge).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("CreateDate").parquet(table))

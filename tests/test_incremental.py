@@ -93,3 +93,20 @@ def test_refresh_when_early_batches_are_all_filtered_out(spark, sf01):
     sale, details = read_table(spark, sf01, "sale"), read_table(spark, sf01, "sale_details")
     refresh_monthly_sales(sale, details, store, 2_000)
     assert_same(read_monthly_store(spark, store), sf01, J.INCREMENTAL_MONTHLY_REFRESH_SQL)
+
+
+def test_refresh_rewrites_few_rows_per_batch(spark):
+    # Eight made-up lines of eight products in one month, a batch each: every batch touches the whole table's months.
+    store = tempfile.mkdtemp(prefix="store-levels-")
+    sale = spark.sql("""SELECT id AS IdSale, timestamp_ntz'2024-03-05 10:00:00' AS CreateDate, 150L AS IdCompany,
+        1L AS IdWarehouse, 1L AS IdBranchCompany, 19L AS IdStatus FROM range(8)""")
+    details = spark.sql("""SELECT id AS IdSaleDetails, id AS IdSale, id AS IdProduct, concat('p', id) AS NameProduct,
+        2D AS Quantity, 3D AS UnitPrice FROM range(0, 8, 1, 1)""")
+    written = 0
+    for batch in range(8):
+        assert refresh_monthly_sales(sale, details, store, 1, max_batches=1) == batch
+        written += spark.read.parquet(f"{store}/_staging").count()
+    assert written == 1 + 2 + 1 + 4 + 1 + 2 + 1 + 8
+    months = read_monthly_store(spark, store, DEFAULT_EXTRACT.with_(min_months=1))
+    assert sorted(map(tuple, months.select("IdProduct", "Quantity", "UnitPrice").collect())) == [
+        (i, 2.0, 3.0) for i in range(8)]
