@@ -50,6 +50,18 @@ def test_batches_without_rows_of_a_fold(spark, rows, monkeypatch):
     assert small == pytest.approx(whole, rel=1e-9)
 
 
+def test_rows_are_spread_over_all_cores(spark, rows, monkeypatch):
+    # One task held all tables of up to 200,000 rows, however many cores were free.
+    monkeypatch.setattr(joint_boosting, "LEAST_ROWS", 100)
+    data = rows.select(F.col("at").alias("position"), "features", "label")
+    blocks, widths = joint_boosting._blocks(data, fold_bounds(600, 2), 64, 1)
+    assert blocks.getNumPartitions() == min(6, spark.sparkContext.defaultParallelism) > 1
+    found = blocks.collect()
+    assert [sum(len(b.label) for b in found if b.fold == f) for f in (0, 1)] == [400, 600]
+    assert [sum(b.training for b in found if b.fold == f) for f in (0, 1)] == [200, 400]
+    assert widths == [[17, 9, 40]] * 2
+
+
 def test_r2_and_settings_with_other_bins(rows):
     found = grid_search(rows, [*GRID, {**GRID[0], "max_bins": 8}], ("at",), 2, "r2")
     scores = [r["mean_score"] for r in found.scores.orderBy("candidate").collect()]
