@@ -1,8 +1,9 @@
-"""Remove lines or paragraphs that an earlier document, or the same one, already has.
+"""Remove lines, paragraphs or phrases that an earlier document, or the same one, already has.
 
 A short line that occurs elsewhere too, such as a greeting or a closing
 bracket, says little. Several in a row say that text was copied. So repeats are
-judged by runs of repeated units, not one by one.
+judged by runs of repeated units, not one by one. Copied text often starts or
+ends within a line, or is wrapped anew; only phrases find it then.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from demandcast.llm.skew import join_counted
 from demandcast.llm.spans import SPANS, cut_spans
 from demandcast.runtime import cut_lineage
 
-#: A unit with its line ends: a line, or lines up to the next blank one.
+#: A unit with what ends it: a line; lines up to the next blank one; or a phrase, up to the first punctuation mark
+#: after 20 characters without one. Where a phrase ends depends on these characters only, not on where the text began.
 UNITS = {"line": re.compile(r"[^\n]*\n|[^\n]+"),
-         "paragraph": re.compile(r"(?:[^\n]*\S[^\n]*(?:\n|$))+(?:[^\S\n]*\n)*|(?:[^\S\n]*\n)+|[^\n]+")}
+         "paragraph": re.compile(r"(?:[^\n]*\S[^\n]*(?:\n|$))+(?:[^\S\n]*\n)*|(?:[^\S\n]*\n)+|[^\n]+"),
+         "phrase": re.compile(r"(?:[^\n.!?,;:]{0,19}[.!?,;:]+)*[^\n.!?,;:]*[.!?,;:]*[^\S\n]*\n?")}
 RUN_CHARS = 120  # least length of a run of repeated units, about twenty words
 
 

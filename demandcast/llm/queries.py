@@ -20,6 +20,7 @@ from demandcast.sources.tables import table_path
 
 SHARDS = 24
 TOXIC_FROM = 0.7
+PHRASES_CHARS = 200  # least length of repeated phrases in a row: what a passage of 50 words keeps between its ragged ends
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -94,9 +95,9 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
-def drop_repeated_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that it or an earlier one already has, and where they were."""
-    return drop_repeated_units(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+def drop_repeated_phrases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of phrases that it or an earlier one already has, and where they were."""
+    return drop_repeated_units(_table(spark, tables_dir, "documents").select("doc_id", "text"), "phrase", PHRASES_CHARS)
 
 
 def drop_repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 
 from demandcast.llm.lines import drop_repeated_units
 from demandcast.llm.passages import WordHashes, compare_neighbours, drop_repeated_passages, parts
+from demandcast.llm.queries import drop_repeated_phrases_job
 
 
 def cut(text, spans):
@@ -82,6 +83,18 @@ def test_documents_with_columns_named_like_helpers(spark):
     assert all(r["_id"] == "x" and r["removed_spans"] == 2 and r["own_id"] == "y" for r in got)
 
 
+def test_passages_within_lines(spark, tmp_path):
+    """A passage copied into the middle of other lines goes, up to the phrases that it shares with them."""
+    # Made up for the test: numbered words, twelve to a phrase.
+    passage = ", ".join(" ".join(f"word{i}" for i in range(at, at + 12)) for at in range(0, 60, 12))
+    texts = [f"The first document opens with this and then {passage} before it closes.", "Nothing of it here.",
+             f"Another one, on one more subject, quotes {passage.replace(', ', ',' + chr(10))} and goes on."]
+    table(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    got = results(drop_repeated_phrases_job(spark, str(tmp_path)))
+    assert [got[i] for i in (0, 1)] == [(t, []) for t in texts[:2]]
+    assert got[2][0] == texts[2][:texts[2].index("word12")] + texts[2][texts[2].index("word48"):]
+
+
 def test_paragraphs(spark):
     texts = ["a b c d\ne f g h\n\nz z z z z", "x x x x x\n\nA b c d e f g h\n\nend"]
     got = results(drop_repeated_units(table(spark, texts), unit="paragraph", run_chars=1))
