@@ -35,8 +35,10 @@ _CACHED_WORDS = 1_000_000
 # The vocabulary writes every byte as one printable character: itself if it is one, else from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_SIGNS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-_LAST_LETTER = "\u052f"  # Latin, Greek and Cyrillic, whose letters no later Unicode version changes
-_STOPS = frozenset(".,;:!?")
+_LETTERS = "".join(c for c in map(chr, range(0x530)) if c.isalpha())  # no later Unicode version changes these
+# What the tokenizer merges apart from the rest: letters, digits or symbols, and a line break before any of them.
+# Apostrophes and "<" are left to the tokenizer, as contractions and special tokens begin with them.
+_UNIT = re.compile(rf" ?[{_LETTERS}]+| ?[0-9]+| ?[!-&(-/:;=-@\[-`{{-~]+|\n(?=\S)")
 _encoders: dict[int, "WordEncoder"] = {}
 
 
@@ -47,25 +49,39 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}  # ids of a word with the space before it
+        self.inner: dict[str, bytes] = {}  # ids of a unit inside a word
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > _CACHED_WORDS:
+        if max(len(self.known), len(self.inner)) + len(words) > _CACHED_WORDS:
             self.known.clear()
-        for word in [w for w in words if w not in self.known]:
-            letters, stop = (word[:-1], word[-1]) if word[-1:] in _STOPS else (word, "")
-            if letters.isalpha() and max(letters) <= _LAST_LETTER:
-                self.known[word] = self._merged(f" {letters}") + (self._merged(stop) if stop else b"")
-            else:
-                self.known[word] = self._ids(f" {word}")
+            self.inner.clear()
+        for word in words:
+            if word not in self.known:
+                self.known[word] = self._word(word)
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a new word with the space before it; units that other words share are merged once."""
+        text = f" {word}"
+        units = _UNIT.findall(text)
+        if "".join(units) != text:
+            return self._ids(text)
+        start = units[0][1:]
+        if start not in self.known:
+            self.known[start] = self._merged(units[0])
+        for unit in units[1:]:
+            if unit not in self.inner:
+                self.inner[unit] = self._merged(unit)
+        return b"".join([self.known[start], *[self.inner[u] for u in units[1:]]])
 
     def _merged(self, unit: str) -> bytes:
         """Ids of what the tokenizer merges as one unit, straight from its model."""
         signs = unit.encode().decode("latin-1").translate(_BYTE_SIGNS)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(signs)]).tobytes()
+        return array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""

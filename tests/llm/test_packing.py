@@ -31,6 +31,21 @@ def test_words_give_the_tokenizer_ids(tokenizer):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, repr(text)
 
 
+def test_units_that_words_share_are_merged_once(tokenizer, monkeypatch):
+    encoder = WordEncoder(open(PATH, encoding="utf-8").read())
+    merged, merge = [], encoder._merged
+    monkeypatch.setattr(encoder, "_merged", lambda unit: merged.append(unit) or merge(unit))
+    # Made-up texts: words joined by symbols, digits, line breaks and what looks like a special token.
+    rng = np.random.default_rng(5)
+    parts = ["ab", "Zé", "жук", "12", ".", "$$$", "***", "\n", "\n\n", "'s", "<|endoftext|>", "<", "²", "_", "é\u0301"]
+    texts = ["a house house, house. house$$$ one\nhouse two\nhouse", "a b\n", "a b\n\n", "a "]
+    texts += [" ".join("".join(rng.choice(parts, rng.integers(1, 5))) for _ in range(5)) for _ in range(3000)]
+    for text in texts:
+        want = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, repr(text)
+    assert " house" in merged and len(merged) == len(set(merged))
+
+
 def test_documents_are_whole_and_sequences_gapless(spark, tokenizer):
     # Made-up texts: null, empty, long, repeated rows, and columns named like the result's.
     texts = [None, "", "one two", "word " * 3000, "one two", *[f"text {i} " * (i % 90) for i in range(300)]]
